@@ -18,7 +18,7 @@ from touchline.schemas import ALLOWED_COMPETITIONS
 # either quote style.
 OG_TITLE_TAG = r"""<meta\b[^>]*?\sproperty\s*=\s*(["'])og:title\1[^>]*>"""
 # The content attribute of that tag, quoted with ' or ".
-CONTENT_ATTRIBUTE = r"""\scontent\s*=\s*(["'])(.*?)\1"""
+CONTENT_ATTRIBUTE = r"""(?s)\scontent\s*=\s*(["'])(.*?)\1"""
 # Title suffix of the club profile pages.
 TITLE_SUFFIX = " - Facts and data"
 # HTML entities decoded in names; &amp; goes last so that `&amp;lt;` stays `&lt;`.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import types as T
 
 # Competitions the refresh keeps: the allow-list of competition ids.
@@ -23,9 +25,27 @@ FORMATION_MIN_MATCHES = 20
 FORMATION_MIN_USES = 10
 
 
+_SIMPLE_TYPES = {
+    "string": T.StringType(),
+    "bigint": T.LongType(),
+    "int": T.IntegerType(),
+    "date": T.DateType(),
+    "boolean": T.BooleanType(),
+    "double": T.DoubleType(),
+}
+
+
+def _type(name: str) -> T.DataType:
+    if name.startswith("decimal("):
+        precision, scale = name[len("decimal(") : -1].split(",")
+        return T.DecimalType(int(precision), int(scale))
+    return _SIMPLE_TYPES[name]
+
+
 def _schema(spec: str) -> T.StructType:
-    """Build a nullable StructType from 'name type, name type, ...'."""
-    return T.StructType.fromDDL(spec)
+    """Build a nullable StructType from 'name type, name type, ...' without a session."""
+    pairs = re.findall(r"(\w+) (decimal\(\d+,\d+\)|\w+)", spec)
+    return T.StructType([T.StructField(n, _type(t), True) for n, t in pairs])
 
 
 SOURCE_SCHEMAS: dict[str, T.StructType] = {
