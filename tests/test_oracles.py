@@ -7,7 +7,7 @@ import pytest
 
 from tests.compare import assert_matches_sql
 from tests.conftest import duck_for
-from touchline.operators import marts_sql, names_sql, refine_sql
+from touchline.operators import marts_sql, names_sql, quality_sql, refine_sql, reports_sql, stats_sql
 from touchline.plans import jobs
 
 CASES = {
@@ -36,6 +36,33 @@ CASES = {
     "goal_formation": marts_sql.GOAL_FORMATION_SQL,
     "players_model": marts_sql.PLAYERS_MODEL_SQL,
     "mart_player_transfer_analysis": marts_sql.MART_PLAYER_TRANSFER_ANALYSIS_SQL,
+    "competition_summary": reports_sql.COMPETITION_SUMMARY_SQL,
+    "manager_impact": reports_sql.MANAGER_IMPACT_SQL,
+    "current_squad": reports_sql.CURRENT_SQUAD_SQL,
+    "squad_composition": reports_sql.SQUAD_COMPOSITION_SQL,
+    "top_valued_players": reports_sql.TOP_VALUED_PLAYERS_SQL,
+    "club_latest_season": reports_sql.CLUB_LATEST_SEASON_SQL,
+    "club_performance": reports_sql.CLUB_PERFORMANCE_SQL,
+    "standings_table": reports_sql.STANDINGS_TABLE_SQL,
+    "top_teams": reports_sql.TOP_TEAMS_SQL,
+    "competition_season_stats": reports_sql.COMPETITION_SEASON_STATS_SQL,
+    "formation_timeline": reports_sql.FORMATION_TIMELINE_SQL,
+    "formation_family_counts": reports_sql.FORMATION_FAMILY_COUNTS_SQL,
+    "player_card": reports_sql.PLAYER_CARD_SQL,
+    "player_profile_labels": reports_sql.PLAYER_PROFILE_LABELS_SQL,
+    "player_transfer_history": reports_sql.PLAYER_TRANSFER_HISTORY_SQL,
+    "selector_values": reports_sql.SELECTOR_VALUES_SQL,
+    "null_profile": quality_sql.NULL_PROFILE_SQL,
+    "table_summary": quality_sql.TABLE_SUMMARY_SQL,
+    "check_unique_keys": quality_sql.CHECK_UNIQUE_KEYS_SQL,
+    "check_references": quality_sql.CHECK_REFERENCES_SQL,
+    "check_domains": quality_sql.CHECK_DOMAINS_SQL,
+    "club_games_reconciliation": quality_sql.CLUB_GAMES_RECONCILIATION_SQL,
+    "repeated_rows_report": quality_sql.REPEATED_ROWS_REPORT_SQL,
+    "model_not_null_tests": quality_sql.MODEL_NOT_NULL_TESTS_SQL,
+    "player_value_history": stats_sql.PLAYER_VALUE_HISTORY_SQL,
+    "top_scorers": stats_sql.TOP_SCORERS_SQL,
+    "discipline_summary": stats_sql.DISCIPLINE_SUMMARY_SQL,
 }
 
 

@@ -100,4 +100,5 @@ def money_label(value, missing: str) -> Column:
 
 def percent_label(value) -> Column:
     """One decimal, ties to even, followed by `%`; NULL stays NULL."""
-    return F.concat(F.format_string("%.1f", F.bround(_col(value).cast("double"), 1)), F.lit("%"))
+    v = _col(value).cast("double")
+    return F.when(v.isNotNull(), F.concat(F.format_string("%.1f", F.bround(v, 1)), F.lit("%")))

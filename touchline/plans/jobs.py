@@ -5,8 +5,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.operators import marts, names, refine
+from touchline.operators import marts, names, quality, refine, reports, stats
 from touchline.plans.layers import Layers
+from touchline.schemas import PRIMARY_KEYS, SOURCE_TABLES
 
 
 # ------------------------------------------------------------------ layers
@@ -152,3 +153,189 @@ def appearance_lineup_detail(spark: SparkSession, root: str) -> DataFrame:
     """Allow-listed appearances joined to every line-up row."""
     lay = Layers(spark, root)
     return refine.appearance_lineup_detail(lay.source("appearances"), lay.source("game_lineups"))
+
+
+# ------------------------------------------------------------------ reports
+
+
+def competition_summary(spark: SparkSession, root: str, competition: str | None = None) -> DataFrame:
+    """Per competition: seasons, mean goals per season and mean attendance."""
+    return reports.competition_summary(Layers(spark, root).goal_formation(), competition)
+
+
+def manager_impact(spark: SparkSession, root: str, club: str | None = None) -> DataFrame:
+    """Per club and manager: mean win rate, wins, games and seasons."""
+    return reports.manager_impact(Layers(spark, root).club_win_analysis(), club)
+
+
+def current_squad(spark: SparkSession, root: str, club: str | None = None) -> DataFrame:
+    """Each club's current squad, one row per player name."""
+    return reports.current_squad(Layers(spark, root).mart_player_transfer_analysis(), club)
+
+
+def squad_composition(spark: SparkSession, root: str, club: str | None = None) -> DataFrame:
+    """Players per position in each club's current squad."""
+    squad = reports.current_squad(Layers(spark, root).mart_player_transfer_analysis(), club)
+    return reports.squad_composition(squad)
+
+
+def top_valued_players(spark: SparkSession, root: str, club: str | None = None, k: int = 10) -> DataFrame:
+    """The k most valuable players of each current squad."""
+    squad = reports.current_squad(Layers(spark, root).mart_player_transfer_analysis(), club)
+    return reports.top_valued_players(squad, k=k)
+
+
+def club_latest_season(spark: SparkSession, root: str, club: str | None = None) -> DataFrame:
+    """Each club's newest season record."""
+    return reports.club_latest_season(Layers(spark, root).club_win_analysis(), club)
+
+
+def club_performance(spark: SparkSession, root: str, club: str | None = None) -> DataFrame:
+    """Win rate and games per season and manager."""
+    return reports.club_performance(Layers(spark, root).club_win_analysis(), club)
+
+
+def standings_table(spark: SparkSession, root: str, competition: str | None = None, season: int | None = None) -> DataFrame:
+    """Standings as the dashboard shows them."""
+    return reports.standings_table(Layers(spark, root).leaderboard(), competition, season)
+
+
+def top_teams(spark: SparkSession, root: str, competition: str | None = None, season: int | None = None, k: int = 5) -> DataFrame:
+    """The k best standings rows per competition and season."""
+    return reports.top_teams(Layers(spark, root).leaderboard(), competition, season, k)
+
+
+def competition_season_stats(spark: SparkSession, root: str, competition: str | None = None) -> DataFrame:
+    """Goals, attendance and best formation per competition season."""
+    return reports.competition_season_stats(Layers(spark, root).goal_formation(), competition)
+
+
+def formation_timeline(spark: SparkSession, root: str, competition: str | None = None) -> DataFrame:
+    """Best formation and its family per competition season."""
+    return reports.formation_timeline(Layers(spark, root).goal_formation(), competition)
+
+
+def formation_family_counts(spark: SparkSession, root: str, competition: str | None = None) -> DataFrame:
+    """Seasons each formation family was best, per competition."""
+    return reports.formation_family_counts(Layers(spark, root).goal_formation(), competition)
+
+
+def player_card(spark: SparkSession, root: str, player: str | None = None) -> DataFrame:
+    """Profile card per player name."""
+    return reports.player_card(Layers(spark, root).mart_player_transfer_analysis(), player)
+
+
+def player_profile_labels(spark: SparkSession, root: str, player: str | None = None) -> DataFrame:
+    """Display labels of each player card."""
+    card = reports.player_card(Layers(spark, root).mart_player_transfer_analysis(), player)
+    return reports.player_profile_labels(card)
+
+
+def player_transfer_history(spark: SparkSession, root: str, player: str | None = None) -> DataFrame:
+    """Transfers by player name, oldest season first."""
+    return reports.player_transfer_history(Layers(spark, root).mart_player_transfer_analysis(), player)
+
+
+def selector_values(spark: SparkSession, root: str) -> DataFrame:
+    """Values offered by the dashboard selectors."""
+    lay = Layers(spark, root)
+    return reports.selector_values(
+        lay.goal_formation(), lay.leaderboard(), lay.club_win_analysis(), lay.mart_player_transfer_analysis()
+    )
+
+
+def sample_rows(spark: SparkSession, root: str, table: str = "games", n: int = 5, seed: int | None = None) -> DataFrame:
+    """First n rows of a source table, or n seeded pseudo-random rows."""
+    return reports.sample_rows(Layers(spark, root).source(table), n, seed)
+
+
+# ------------------------------------------------------------------ quality
+
+
+def _sources(spark: SparkSession, root: str, tables=SOURCE_TABLES) -> dict[str, DataFrame]:
+    lay = Layers(spark, root)
+    return {t: lay.source(t) for t in tables}
+
+
+def null_profile(spark: SparkSession, root: str) -> DataFrame:
+    """NULL and non-NULL counts of every source column."""
+    return quality.null_profile(_sources(spark, root))
+
+
+def table_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Row count and column names and types of every source table."""
+    return quality.table_summary(spark, _sources(spark, root))
+
+
+def check_unique_keys(spark: SparkSession, root: str) -> DataFrame:
+    """NULL or repeated primary keys, including appearance ids of silver appearances."""
+    lay = Layers(spark, root)
+    return quality.check_unique_keys(_sources(spark, root, tuple(PRIMARY_KEYS)), lay.silver_appearances())
+
+
+def check_references(spark: SparkSession, root: str) -> DataFrame:
+    """Foreign-key values without a parent."""
+    return quality.check_references(
+        _sources(spark, root, ("appearances", "games", "players", "competitions", "clubs"))
+    )
+
+
+def check_domains(spark: SparkSession, root: str) -> DataFrame:
+    """Values outside the declared enumerations."""
+    return quality.check_domains(_sources(spark, root, ("club_games", "competitions")))
+
+
+def club_games_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Per-club match rows that disagree with the match table."""
+    lay = Layers(spark, root)
+    return quality.club_games_reconciliation(lay.source("club_games"), lay.source("games"))
+
+
+def repeated_rows_report(spark: SparkSession, root: str) -> DataFrame:
+    """Exact repeated rows of the tables without a declared key."""
+    return quality.repeated_rows_report(
+        _sources(spark, root, ("games", "transfers", "player_valuations", "club_games"))
+    )
+
+
+def model_not_null_tests(spark: SparkSession, root: str) -> DataFrame:
+    """The 24 not-null data tests of the five models."""
+    lay = Layers(spark, root)
+    models = {m: getattr(lay, m)() for m in quality.NOT_NULL_RULES}
+    return quality.check_not_null(models)
+
+
+# ------------------------------------------------------------------ statistics
+
+
+def player_value_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each player's valuations in date order with changes and running peak."""
+    return stats.player_value_history(Layers(spark, root).source("player_valuations"))
+
+
+def top_scorers(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The k top scorers of every competition and season."""
+    lay = Layers(spark, root)
+    return stats.top_scorers(lay.source("appearances"), lay.source("games"), lay.source("players"), k)
+
+
+def discipline_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Cards per club and season."""
+    lay = Layers(spark, root)
+    return stats.discipline_summary(lay.source("appearances"), lay.source("games"))
+
+
+def approx_distinct_players(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct players per competition and season."""
+    lay = Layers(spark, root)
+    return stats.approx_distinct_players(lay.source("appearances"), lay.source("games"))
+
+
+def attendance_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate attendance median and 90th percentile per competition season."""
+    return stats.attendance_quantiles(Layers(spark, root).source("games"))
+
+
+def market_value_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate market-value quartiles per position."""
+    return stats.market_value_percentiles(Layers(spark, root).source("players"))
