@@ -6,7 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators import marts, names, quality, refine, reports, stats
-from touchline.plans.layers import Layers
+from touchline.plans import refresh, warehouse
+from touchline.plans.layers import GOLD_TABLES, MODELS, Layers
+from touchline.sources.lake import Lake
+from touchline.sources.workspace import checkpoint_root, new_run_folder
 from touchline.schemas import PRIMARY_KEYS, SOURCE_TABLES
 
 
@@ -339,3 +342,40 @@ def attendance_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def market_value_percentiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate market-value quartiles per position."""
     return stats.market_value_percentiles(Layers(spark, root).source("players"))
+
+
+# ------------------------------------------------------------------ lake and warehouse
+
+
+def lake_root(spark: SparkSession) -> str:
+    """The lake below the session's shared checkpoint folder."""
+    return f"{checkpoint_root(spark)}/touchline/lake"
+
+
+def snapshot_bronze(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshot the eight refresh sources into new bronze table versions."""
+    return refresh.snapshot_bronze(spark, root, Lake(spark, lake_root(spark)))
+
+
+def refresh_lakehouse(spark: SparkSession, root: str) -> DataFrame:
+    """The whole refresh from sources to models; one row per table written."""
+    return refresh.refresh_lakehouse(spark, root, Lake(spark, lake_root(spark)))
+
+
+def publish_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the gold tables to the warehouse database of the session catalog."""
+    lay = Layers(spark, root)
+    gold = {t: getattr(lay, t)() for t in GOLD_TABLES}
+    return warehouse.publish_warehouse(spark, gold, lake_root(spark))
+
+
+def register_mart_views(spark: SparkSession, root: str) -> DataFrame:
+    """Register the five models as SQL views; one row per view with its row count."""
+    lay = Layers(spark, root)
+    return warehouse.register_mart_views(spark, {m: getattr(lay, m)() for m in MODELS})
+
+
+def season_partitions(spark: SparkSession, root: str, season: int = 2024) -> DataFrame:
+    """Gold matches stored by season with one season's slice overwritten."""
+    folder = new_run_folder(spark, "season_partitions")
+    return warehouse.season_partitions(spark, Layers(spark, root).gold_games(), folder, season)
