@@ -87,7 +87,12 @@ def side_round_stats(games: DataFrame, side: str) -> DataFrame:
     )
 
 
-def club_round_record(games: DataFrame) -> DataFrame:
+def side_records(games: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Home and away round records of gold matches (see `side_round_stats`)."""
+    return side_round_stats(games, "home"), side_round_stats(games, "away")
+
+
+def club_round_record(home: DataFrame, away: DataFrame) -> DataFrame:
     """Per round, a club's home records (one per home spelling) paired with its away
     records (one per away spelling) by club id in a full outer join. The club name is
     the home spelling, else the away one; missing measures count as 0."""
@@ -96,7 +101,7 @@ def club_round_record(games: DataFrame) -> DataFrame:
     def z(c: str) -> Column:
         return F.coalesce(F.col(c), F.lit(0))
 
-    joined = side_round_stats(games, "home").join(side_round_stats(games, "away"), keys, "full")
+    joined = home.join(away, keys, "full")
     return joined.select(
         *keys,
         F.coalesce("h_club_name", "a_club_name").alias("club_name"),
@@ -109,6 +114,40 @@ def club_round_record(games: DataFrame) -> DataFrame:
     )
 
 
+def format_from_records(home: DataFrame) -> DataFrame:
+    """Competition format per season and competition from the rounds of the home
+    records (every match has a home record, so these are the matches' rounds)."""
+    rounds = home.select("season", "competition_name", "round")
+    return rounds.groupBy("season", "competition_name").agg(
+        F.when(
+            (F.count_distinct("round") > 20) & F.max("round").endswith(". Matchday"),
+            F.lit("league"),
+        )
+        .when(F.bool_or(F.col("round").startswith("Group")), F.lit("tournament"))
+        .otherwise(F.lit("cup"))
+        .alias("format")
+    )
+
+
+def standings_from_records(home: DataFrame, away: DataFrame) -> DataFrame:
+    """The standings from per-round home and away records. Shared by the batch model
+    and the streaming standings, which keep these records as running aggregates."""
+    fmt = format_from_records(home)
+    records = club_round_record(home, away).join(fmt, ["season", "competition_name"], "inner")
+    records = records.withColumn("stage", stage("round", "format"))
+    out = standings_position(standings_totals(records))
+    return out.select(*[F.col(c).cast("bigint") if c in _BIGINTS else F.col(c) for c in LEADERBOARD_COLUMNS])
+
+
+def standings_input(gold_games_df: DataFrame, first: int, last: int) -> DataFrame:
+    """The matches the standings count: the season window, with a competition name."""
+    g = filter_seasons(gold_games_df, first, last).filter(F.col("name").isNotNull())
+    return g.select(
+        "season", "name", "round", "home_club_id", "away_club_id", "home_club_name",
+        "away_club_name", "home_club_goals", "away_club_goals",
+    )
+
+
 LEADERBOARD_COLUMNS = (
     "season",
     "competition_name",
@@ -168,16 +207,8 @@ def leaderboard(
     records of both sides are summed per stage and ranked. All shuffles happen after
     per-round aggregation, so their size is bounded by clubs x rounds, not matches.
     """
-    g = filter_seasons(gold_games_df, first, last).filter(F.col("name").isNotNull())
-    g = g.select(
-        "season", "name", "round", "home_club_id", "away_club_id", "home_club_name",
-        "away_club_name", "home_club_goals", "away_club_goals",
-    )
-    fmt = competition_format(g)
-    records = club_round_record(g).join(fmt, ["season", "competition_name"], "inner")
-    records = records.withColumn("stage", stage("round", "format"))
-    out = standings_position(standings_totals(records))
-    return out.select(*[F.col(c).cast("bigint") if c in _BIGINTS else F.col(c) for c in LEADERBOARD_COLUMNS])
+    home, away = side_records(standings_input(gold_games_df, first, last))
+    return standings_from_records(home, away)
 
 
 _BIGINTS = {

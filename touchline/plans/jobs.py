@@ -10,6 +10,7 @@ from touchline.plans import refresh, warehouse
 from touchline.plans.layers import GOLD_TABLES, MODELS, Layers
 from touchline.sources.lake import Lake
 from touchline.sources.workspace import checkpoint_root, new_run_folder
+from touchline.streaming import jobs as streaming
 from touchline.schemas import PRIMARY_KEYS, SOURCE_TABLES
 
 
@@ -379,3 +380,29 @@ def season_partitions(spark: SparkSession, root: str, season: int = 2024) -> Dat
     """Gold matches stored by season with one season's slice overwritten."""
     folder = new_run_folder(spark, "season_partitions")
     return warehouse.season_partitions(spark, Layers(spark, root).gold_games(), folder, season)
+
+
+# ------------------------------------------------------------------ streaming
+
+
+def stream_live_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Running scores per match and club from the match-event stream."""
+    lay = Layers(spark, root)
+    work = new_run_folder(spark, "stream_live_scores")
+    return streaming.stream_live_scores(spark, root, "game_events.parquet", lay.source("games"), work)
+
+
+def stream_leaderboard(spark: SparkSession, root: str) -> DataFrame:
+    """Standings kept current from the stream of match rows."""
+    lay = Layers(spark, root)
+    work = new_run_folder(spark, "stream_leaderboard")
+    return streaming.stream_leaderboard(
+        spark, root, "games.parquet", lay.source("competitions"), lay.source("name_cache"),
+        lay.source("club_pages"), work,
+    )
+
+
+def valuation_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Current valuation per player, merged from the valuation stream."""
+    work = new_run_folder(spark, "valuation_upsert")
+    return streaming.valuation_upsert(spark, root, "player_valuations.parquet", work)
