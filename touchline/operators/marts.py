@@ -414,7 +414,7 @@ def transfer_metrics(history: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("total_transfers"),
         F.min(v).alias("min_transfer_value"),
         F.max(v).alias("max_transfer_value"),
-        F.avg(v).cast("double").alias("avg_transfer_value"),
+        F.try_divide(F.sum(v).cast("double"), F.count(v).cast("double")).alias("avg_transfer_value"),
         F.min("transfer_season").alias("first_transfer_season"),
         F.max("transfer_season").alias("last_transfer_season"),
     )
