@@ -128,6 +128,18 @@ def new_names_for_cache(games: DataFrame, cache: DataFrame, pages: DataFrame, id
     return extract_club_names(pages.join(need_page, "club_id", "left_semi"))
 
 
+def resolved_names(cache: DataFrame, pages: DataFrame) -> DataFrame:
+    """Name lookup for any club id: its cached name, else the name on its fetched page.
+
+    Only a match side without a name is ever looked up, and such a club is by
+    definition one the repair wants, so repairing matches with this lookup gives the
+    same rows as repairing them with `silver_club_names`, without a pass over the
+    matches. It has at most one row per cache entry plus one per page.
+    """
+    fetched = extract_club_names(pages.join(cache.select("club_id"), "club_id", "left_anti"))
+    return cache.select("club_id", "club_name").unionByName(fetched)
+
+
 def name_repair_audit(silver_games_df: DataFrame, gold_games_df: DataFrame) -> DataFrame:
     """Per side: matches and distinct clubs lacking a name before and after the repair."""
 

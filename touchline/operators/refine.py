@@ -165,9 +165,17 @@ def silver_transfers(transfers: DataFrame, players: DataFrame) -> DataFrame:
     )
 
 
-def distinct_lineups(lineups: DataFrame) -> DataFrame:
-    """Distinct line-up entries on (game, player, type, position, number, captaincy)."""
-    return lineups.select(*LINEUP_ENTRY_COLUMNS).distinct()
+def distinct_lineups(lineups: DataFrame, by_match_player: bool = False) -> DataFrame:
+    """Distinct line-up entries on (game, player, type, position, number, captaincy).
+
+    With `by_match_player`, the entries are first hash-partitioned on (game_id,
+    player_id): the de-duplication is then satisfied by that partitioning and a join
+    on the same two keys needs no second shuffle of the largest table.
+    """
+    entries = lineups.select(*LINEUP_ENTRY_COLUMNS)
+    if by_match_player:
+        entries = entries.repartition("game_id", "player_id")
+    return entries.distinct()
 
 
 def silver_appearances(
@@ -177,9 +185,9 @@ def silver_appearances(
     and player. An appearance without an entry is dropped; two differing entries give
     two rows.
 
-    Both sides shuffle on (game_id, player_id); the line-up side is de-duplicated by a
-    hash aggregate with a map-side partial step before that shuffle, so repeated
-    entries never cross the network twice.
+    Both sides shuffle once on (game_id, player_id); the line-up entries are
+    de-duplicated inside that partitioning, so the largest table crosses the network
+    once instead of twice.
     """
     a = filter_competitions(appearances, "competition_id", ids).select(
         "game_id",
@@ -194,7 +202,7 @@ def silver_appearances(
         "assists",
         "minutes_played",
     )
-    return a.join(distinct_lineups(lineups), ["game_id", "player_id"], "inner").select(
+    return a.join(distinct_lineups(lineups, by_match_player=True), ["game_id", "player_id"], "inner").select(
         *SILVER_APPEARANCE_COLUMNS
     )
 
@@ -238,10 +246,10 @@ def fill_club_names(games: DataFrame, names: DataFrame) -> DataFrame:
     """Replace a NULL or empty club name on either side with the resolved name of that
     club id; an existing non-empty name always wins, and unresolved names stay NULL.
 
-    `names` (club_id, club_name) holds only clubs that lacked a name, so it is small
-    next to the matches; adaptive execution turns both lookups into broadcast joins when
-    its measured size allows and keeps a shuffle join otherwise. The row count of
-    `games` never changes because club_id is unique in `names`.
+    `names` (club_id, club_name) is a lookup with one row per club id; callers hint it
+    for broadcast after checking its size (see `touchline.operators.lookups`), so the
+    matches are not shuffled for it. The row count of `games` never changes because
+    club_id is unique in `names`.
     """
     home = names.select(F.col("club_id").alias("home_club_id"), F.col("club_name").alias("_home_fill"))
     away = names.select(F.col("club_id").alias("away_club_id"), F.col("club_name").alias("_away_fill"))

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators import marts, names, refine
+from touchline.operators.lookups import sized_lookup
 from touchline.sources.tables import read_source
 
 
@@ -61,11 +62,20 @@ class Layers:
             ),
         )
 
+    def name_lookup(self) -> DataFrame:
+        """Cached or page names of any club id, counted and broadcast when small."""
+        return self._memo(
+            "name_lookup",
+            lambda: sized_lookup(
+                names.resolved_names(self.source("name_cache"), self.source("club_pages")), materialize=False
+            ),
+        )
+
     # gold
     def gold_games(self) -> DataFrame:
         return self._memo(
             "gold_games",
-            lambda: refine.gold_games(self.silver_games(), self.silver_club_names(), self.silver_cups()),
+            lambda: refine.gold_games(self.silver_games(), self.name_lookup(), self.silver_cups()),
         )
 
     def gold_clubs(self) -> DataFrame:

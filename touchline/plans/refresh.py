@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from touchline.operators import marts, names, quality, refine
+from touchline.operators.lookups import sized_lookup
 from touchline.plans.layers import GOLD_TABLES, MODELS, SILVER_TABLES
 from touchline.schemas import BRONZE_TABLES, PRIMARY_KEYS
 from touchline.sources.lake import Lake
@@ -92,7 +93,9 @@ def refresh_lakehouse(spark: SparkSession, source_root: str, lake: Lake) -> Data
         return lake.read("silver", t)
 
     gold = {
-        "gold_games": refine.gold_games(s("silver_games"), s("silver_club_names"), s("silver_cups")),
+        "gold_games": refine.gold_games(
+            s("silver_games"), sized_lookup(s("silver_club_names"), materialize=False), s("silver_cups")
+        ),
         "gold_clubs": refine.gold_clubs(s("silver_clubs"), s("silver_cups")),
         "gold_transfer": refine.gold_transfer(s("silver_transfers")),
         "gold_players": refine.gold_players(s("silver_players")),

@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from touchline.functions.expressions import is_blank, result_flags
 from touchline.operators import marts, names, refine
+from touchline.operators.lookups import sized_lookup
 from touchline.schemas import SOURCE_SCHEMAS, STANDINGS_FIRST_SEASON, STANDINGS_LAST_SEASON
 from touchline.streaming.sinks import UpdateLog, run_until_caught_up, table_stream
 
@@ -89,15 +90,6 @@ RECORD_SCHEMA = T.StructType(
 _RECORD_KEYS = ["side", "season", "competition_name", "round", "club_id", "club_name"]
 
 
-def resolved_names(cache: DataFrame, pages: DataFrame) -> DataFrame:
-    """Name lookup for any club id: its cached name, else the name on its page. Only a
-    match side without a name is looked up, and such a club is by definition one the
-    repair wants, so this fixed lookup repairs streamed rows exactly as the batch
-    repair does."""
-    fetched = names.extract_club_names(pages.join(cache.select("club_id"), "club_id", "left_anti"))
-    return cache.select("club_id", "club_name").unionByName(fetched)
-
-
 def repaired_matches(games: DataFrame, lookup: DataFrame, cups: DataFrame) -> DataFrame:
     """Stream-side gold matches: allow-listed rows with repaired names and the
     competition name, from stream-static joins with the fixed lookups."""
@@ -162,7 +154,8 @@ def stream_leaderboard(
     """Process the match rows available now and return the current standings; format,
     stage and positions follow every row that has arrived."""
     games = table_stream(spark, games_folder, games_glob, SOURCE_SCHEMAS["games"], files_per_batch)
-    matches = repaired_matches(games, resolved_names(cache, pages), refine.silver_cups(competitions))
+    lookup = sized_lookup(names.resolved_names(cache, pages), materialize=False)
+    matches = repaired_matches(games, lookup, refine.silver_cups(competitions))
     log = UpdateLog(f"{work}/records")
     run_until_caught_up(round_record_updates(matches, first, last), log, f"{work}/checkpoint")
     return standings_from_log(log.current(spark, _RECORD_KEYS, RECORD_SCHEMA))
