@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.operators import marts, names, quality, refine, reports, stats
+from touchline.operators import marts, names, network, quality, refine, reports, stats
 from touchline.plans import refresh, warehouse
 from touchline.plans.layers import GOLD_TABLES, MODELS, Layers
 from touchline.sources.lake import Lake
@@ -345,6 +345,11 @@ def market_value_percentiles(spark: SparkSession, root: str) -> DataFrame:
     return stats.market_value_percentiles(Layers(spark, root).source("players"))
 
 
+def transfer_network_rank(spark: SparkSession, root: str) -> DataFrame:
+    """PageRank of clubs over the network of player moves between them."""
+    return network.transfer_network_rank(Layers(spark, root).source("transfers"))
+
+
 # ------------------------------------------------------------------ lake and warehouse
 
 
