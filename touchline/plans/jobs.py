@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.operators import marts, names, network, quality, refine, reports, stats
+from touchline.operators import marts, names, network, predict, quality, refine, reports, stats
 from touchline.plans import refresh, warehouse
 from touchline.plans.layers import GOLD_TABLES, MODELS, Layers
 from touchline.sources.lake import Lake
@@ -350,6 +350,17 @@ def transfer_network_rank(spark: SparkSession, root: str) -> DataFrame:
     return network.transfer_network_rank(Layers(spark, root).source("transfers"))
 
 
+def match_outcome_model(spark: SparkSession, root: str) -> DataFrame:
+    """Outcome probabilities of the 2023 and 2024 matches, learned from earlier seasons."""
+    return predict.match_outcome_model(Layers(spark, root).source("games"))
+
+
+def market_value_model(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated market values of held-out players, learned from the other players."""
+    lay = Layers(spark, root)
+    return predict.market_value_model(lay.source("players"), lay.source("appearances"), lay.source("games"))
+
+
 # ------------------------------------------------------------------ lake and warehouse
 
 
