@@ -7,7 +7,7 @@ import pytest
 
 from tests.compare import assert_matches_sql
 from tests.conftest import duck_for
-from touchline.operators import marts_sql, names_sql, quality_sql, refine_sql, reports_sql, stats_sql
+from touchline.operators import marts_sql, matchplay_sql, names_sql, quality_sql, refine_sql, reports_sql, stats_sql
 from touchline.plans import jobs
 
 CASES = {
@@ -63,6 +63,10 @@ CASES = {
     "player_value_history": stats_sql.PLAYER_VALUE_HISTORY_SQL,
     "top_scorers": stats_sql.TOP_SCORERS_SQL,
     "discipline_summary": stats_sql.DISCIPLINE_SUMMARY_SQL,
+    "home_advantage": matchplay_sql.HOME_ADVANTAGE_SQL,
+    "head_to_head": matchplay_sql.HEAD_TO_HEAD_SQL,
+    "goal_minute_bands": matchplay_sql.GOAL_MINUTE_BANDS_SQL,
+    "card_reasons": matchplay_sql.CARD_REASONS_SQL,
 }
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.operators import marts, names, network, predict, quality, refine, reports, stats
+from touchline.operators import marts, matchplay, names, network, predict, quality, refine, reports, stats
 from touchline.plans import refresh, warehouse
 from touchline.plans.layers import GOLD_TABLES, MODELS, Layers
 from touchline.sources.lake import Lake
@@ -345,6 +345,28 @@ def market_value_percentiles(spark: SparkSession, root: str) -> DataFrame:
     return stats.market_value_percentiles(Layers(spark, root).source("players"))
 
 
+def home_advantage(spark: SparkSession, root: str) -> DataFrame:
+    """Home wins, draws and away wins with their shares per competition and season."""
+    return matchplay.home_advantage(Layers(spark, root).source("games"))
+
+
+def head_to_head(spark: SparkSession, root: str) -> DataFrame:
+    """The record of every pair of clubs that met."""
+    return matchplay.head_to_head(Layers(spark, root).source("games"))
+
+
+def goal_minute_bands(spark: SparkSession, root: str) -> DataFrame:
+    """Goals per competition, season and minute band."""
+    lay = Layers(spark, root)
+    return matchplay.goal_minute_bands(lay.source("game_events"), lay.source("games"))
+
+
+def card_reasons(spark: SparkSession, root: str) -> DataFrame:
+    """Cards per competition, season, kind and stated reason."""
+    lay = Layers(spark, root)
+    return matchplay.card_reasons(lay.source("game_events"), lay.source("games"))
+
+
 def transfer_network_rank(spark: SparkSession, root: str) -> DataFrame:
     """PageRank of clubs over the network of player moves between them."""
     return network.transfer_network_rank(Layers(spark, root).source("transfers"))
