@@ -251,3 +251,38 @@ def test_fill_club_names_keeps_existing_names(spark):
     lookup = spark.createDataFrame([(10, "Ten"), (11, "Eleven")], "club_id bigint, club_name string")
     got = refine.fill_club_names(games, lookup).orderBy("game_id").collect()
     assert [(r.home_club_name, r.away_club_name) for r in got] == [("Ten", "Eleven"), ("Own ", None), (None, "X")]
+
+
+def test_round_record_pairs_every_spelling_like_a_full_outer_join(spark):
+    # Club 7 is spelled two ways at home and once (NULL) away in one round; club 8 plays
+    # only away, club 9 only at home; a repeated match counts twice.
+    rows = []
+    game(rows, 1, "Last 16", 7, 8, 2, 1, 10, None, None)
+    game(rows, 2, "Last 16", 7, 9, 0, 0, 10, None, None)
+    game(rows, 3, "Last 16", 9, 7, None, None, 10, None, None)
+    game(rows, 3, "Last 16", 9, 7, None, None, 10, None, None)
+    df = spark.createDataFrame(rows, GOLD_GAMES_DDL)
+    df = df.withColumn(
+        "home_club_name", F.when(F.col("game_id") == 2, F.lit("Club 7 ")).otherwise(F.col("home_club_name"))
+    ).withColumn("away_club_name", F.when(F.col("away_club_id") == 7, F.lit(None)).otherwise(F.col("away_club_name")))
+    records = marts.side_round_records(df)
+    got = marts.club_round_record(records)
+
+    keys = ["season", "competition_name", "round", "club_id"]
+
+    def side(name: str, p: str):
+        r = records.filter(F.col("side") == name)
+        return r.select(*keys, F.col("club_name").alias(f"{p}_name"), *[F.col(m).alias(f"{p}_{m}") for m in marts.RECORD_MEASURES])
+
+    def z(c: str):
+        return F.coalesce(F.col(c), F.lit(0))
+
+    joined = side("home", "h").join(side("away", "a"), keys, "full")
+    brute = joined.select(
+        *keys,
+        F.coalesce("h_name", "a_name"),
+        *[z(f"h_{m}") + z(f"a_{m}") for m in marts.RECORD_MEASURES],
+    )
+    assert_rows_equal([tuple(r) for r in got.collect()], [tuple(r) for r in brute.collect()])
+    club7 = sorted((r.club_name or "", r.games_played) for r in got.filter(F.col("club_id") == 7).collect())
+    assert club7 == [("Club 7", 3), ("Club 7 ", 3)]

@@ -64,60 +64,91 @@ def competition_format(games: DataFrame) -> DataFrame:
     )
 
 
-def side_round_stats(games: DataFrame, side: str) -> DataFrame:
-    """Per season, competition, round, club id and club name: one side's games, wins,
-    draws, losses, goals for and against (a NULL score is a game without a result)."""
-    other = "away" if side == "home" else "home"
-    gf, ga = F.col(f"{side}_club_goals"), F.col(f"{other}_club_goals")
-    win, draw, loss = result_flags(gf, ga)
-    p = side[0]
-    return games.groupBy(
+ROUND_KEYS = ["season", "competition_name", "round", "club_id"]
+RECORD_MEASURES = ("games", "wins", "draws", "losses", "gf", "ga")
+_RECORD_ENTRY = "struct<name:string," + ",".join(f"{m}:bigint" for m in RECORD_MEASURES) + ">"
+
+
+def side_round_records(games: DataFrame) -> DataFrame:
+    """Per side, season, competition, round, club id and club name: games, wins, draws,
+    losses, goals for and against (a NULL score is a game without a result).
+
+    One pass over the matches: each match becomes its two sides, which are shuffled
+    once on (season, competition, round, club). A club plays once or twice per round,
+    so a map-side partial aggregate would not shrink anything; the grouping here and
+    the pairing of home and away records in `club_round_record` both run inside that
+    one partitioning.
+    """
+
+    def side(own: str, other: str) -> Column:
+        gf, ga = F.col(f"{own}_club_goals"), F.col(f"{other}_club_goals")
+        win, draw, loss = result_flags(gf, ga)
+        return F.struct(
+            F.lit(own).alias("side"),
+            F.col(f"{own}_club_id").alias("club_id"),
+            F.col(f"{own}_club_name").alias("club_name"),
+            win.alias("_w"),
+            draw.alias("_d"),
+            loss.alias("_l"),
+            F.coalesce(gf, F.lit(0)).alias("_gf"),
+            F.coalesce(ga, F.lit(0)).alias("_ga"),
+        )
+
+    sides = games.select(
         "season",
         F.col("name").alias("competition_name"),
         "round",
-        F.col(f"{side}_club_id").alias("club_id"),
-        F.col(f"{side}_club_name").alias(f"{p}_club_name"),
-    ).agg(
-        F.count(F.lit(1)).alias(f"{p}_games"),
-        F.sum(win).alias(f"{p}_wins"),
-        F.sum(draw).alias(f"{p}_draws"),
-        F.sum(loss).alias(f"{p}_losses"),
-        F.sum(F.coalesce(gf, F.lit(0))).alias(f"{p}_gf"),
-        F.sum(F.coalesce(ga, F.lit(0))).alias(f"{p}_ga"),
+        F.inline(F.array(side("home", "away"), side("away", "home"))),
+    )
+    return (
+        sides.repartition(*ROUND_KEYS)
+        .groupBy("side", *ROUND_KEYS, "club_name")
+        .agg(
+            F.count(F.lit(1)).alias("games"),
+            F.sum("_w").cast("bigint").alias("wins"),
+            F.sum("_d").cast("bigint").alias("draws"),
+            F.sum("_l").cast("bigint").alias("losses"),
+            F.sum("_gf").cast("bigint").alias("gf"),
+            F.sum("_ga").cast("bigint").alias("ga"),
+        )
     )
 
 
-def side_records(games: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Home and away round records of gold matches (see `side_round_stats`)."""
-    return side_round_stats(games, "home"), side_round_stats(games, "away")
-
-
-def club_round_record(home: DataFrame, away: DataFrame) -> DataFrame:
+def club_round_record(records: DataFrame) -> DataFrame:
     """Per round, a club's home records (one per home spelling) paired with its away
-    records (one per away spelling) by club id in a full outer join. The club name is
-    the home spelling, else the away one; missing measures count as 0."""
-    keys = ["season", "competition_name", "round", "club_id"]
-
-    def z(c: str) -> Column:
-        return F.coalesce(F.col(c), F.lit(0))
-
-    joined = home.join(away, keys, "full")
-    return joined.select(
-        *keys,
-        F.coalesce("h_club_name", "a_club_name").alias("club_name"),
-        (z("h_games") + z("a_games")).alias("games_played"),
-        (z("h_wins") + z("a_wins")).alias("wins"),
-        (z("h_draws") + z("a_draws")).alias("draws"),
-        (z("h_losses") + z("a_losses")).alias("losses"),
-        (z("h_gf") + z("a_gf")).alias("goals_for"),
-        (z("h_ga") + z("a_ga")).alias("goals_against"),
-    )
-
+    records (one per away spelling), as a full outer join on the round and club id
+    pairs them: every home spelling with every away spelling, or one side alone when
+    the club played only at home or only away. The club name is the home spelling,
+    else the away one; missing measures count as 0.
 
-def format_from_records(home: DataFrame) -> DataFrame:
-    """Competition format per season and competition from the rounds of the home
-    records (every match has a home record, so these are the matches' rounds)."""
-    rounds = home.select("season", "competition_name", "round")
+    The records of one round and club are gathered into two short lists (one entry
+    per spelling) and paired in place, so no join and no second shuffle is needed.
+    """
+    entry = "named_struct('name', club_name, " + ", ".join(f"'{m}', CAST({m} AS BIGINT)" for m in RECORD_MEASURES) + ")"
+    grouped = records.groupBy(*ROUND_KEYS).agg(
+        F.expr(f"collect_list(CASE WHEN side = 'home' THEN {entry} END)").alias("_h"),
+        F.expr(f"collect_list(CASE WHEN side = 'away' THEN {entry} END)").alias("_a"),
+    )
+    none = f"CAST(NULL AS {_RECORD_ENTRY})"
+    pairs = (
+        "CASE WHEN size(_h) > 0 AND size(_a) > 0 "
+        "THEN flatten(transform(_h, h -> transform(_a, a -> named_struct('h', h, 'a', a)))) "
+        f"WHEN size(_h) > 0 THEN transform(_h, h -> named_struct('h', h, 'a', {none})) "
+        f"ELSE transform(_a, a -> named_struct('h', {none}, 'a', a)) END"
+    )
+    paired = grouped.selectExpr(*ROUND_KEYS, f"inline({pairs})")
+    totals = [
+        f"coalesce(h.{m}, 0) + coalesce(a.{m}, 0) AS {alias}"
+        for m, alias in zip(RECORD_MEASURES, ("games_played", "wins", "draws", "losses", "goals_for", "goals_against"))
+    ]
+    return paired.selectExpr(*ROUND_KEYS, "coalesce(h.name, a.name) AS club_name", *totals)
+
+
+def format_from_records(records: DataFrame) -> DataFrame:
+    """Competition format per season and competition from the rounds of the side
+    records (every match has a home and an away record, so these are the matches'
+    rounds)."""
+    rounds = records.select("season", "competition_name", "round")
     return rounds.groupBy("season", "competition_name").agg(
         F.when(
             (F.count_distinct("round") > 20) & F.max("round").endswith(". Matchday"),
@@ -129,13 +160,13 @@ def format_from_records(home: DataFrame) -> DataFrame:
     )
 
 
-def standings_from_records(home: DataFrame, away: DataFrame) -> DataFrame:
-    """The standings from per-round home and away records. Shared by the batch model
-    and the streaming standings, which keep these records as running aggregates."""
-    fmt = format_from_records(home)
-    records = club_round_record(home, away).join(fmt, ["season", "competition_name"], "inner")
-    records = records.withColumn("stage", stage("round", "format"))
-    out = standings_position(standings_totals(records))
+def standings_from_records(records: DataFrame) -> DataFrame:
+    """The standings from per-round side records. Shared by the batch model and the
+    streaming standings, which keep these records as running aggregates."""
+    fmt = format_from_records(records)
+    rounds = club_round_record(records).join(fmt, ["season", "competition_name"], "inner")
+    rounds = rounds.withColumn("stage", stage("round", "format"))
+    out = standings_position(standings_totals(rounds))
     return out.select(*[F.col(c).cast("bigint") if c in _BIGINTS else F.col(c) for c in LEADERBOARD_COLUMNS])
 
 
@@ -207,8 +238,7 @@ def leaderboard(
     records of both sides are summed per stage and ranked. All shuffles happen after
     per-round aggregation, so their size is bounded by clubs x rounds, not matches.
     """
-    home, away = side_records(standings_input(gold_games_df, first, last))
-    return standings_from_records(home, away)
+    return standings_from_records(side_round_records(standings_input(gold_games_df, first, last)))
 
 
 _BIGINTS = {

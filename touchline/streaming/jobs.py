@@ -134,16 +134,7 @@ def round_record_updates(matches: DataFrame, first: int, last: int) -> DataFrame
 
 def standings_from_log(records: DataFrame) -> DataFrame:
     """The standings from the current round records of both sides."""
-
-    def side(name: str, p: str) -> DataFrame:
-        r = records.filter(F.col("side") == name)
-        return r.select(
-            "season", "competition_name", "round", "club_id",
-            F.col("club_name").alias(f"{p}_club_name"),
-            *[F.col(m).alias(f"{p}_{m}") for m in _RECORD_MEASURES],
-        )
-
-    return marts.standings_from_records(side("home", "h"), side("away", "a"))
+    return marts.standings_from_records(records)
 
 
 def stream_leaderboard(
