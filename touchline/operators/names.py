@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.expressions import is_blank
+from touchline.operators.lookups import bounded_lookup
 from touchline.operators.refine import filter_competitions
 from touchline.schemas import ALLOWED_COMPETITIONS
 
@@ -140,6 +141,12 @@ def resolved_names(cache: DataFrame, pages: DataFrame) -> DataFrame:
     return cache.select("club_id", "club_name").unionByName(fetched)
 
 
+def resolved_names_lookup(cache: DataFrame, pages: DataFrame) -> DataFrame:
+    """`resolved_names`, hinted for broadcast when small. The lookup holds at most one
+    row per cache entry plus one per page, so that sum bounds its size."""
+    return bounded_lookup(resolved_names(cache, pages), [cache, pages])
+
+
 def name_repair_audit(silver_games_df: DataFrame, gold_games_df: DataFrame) -> DataFrame:
     """Per side: matches and distinct clubs lacking a name before and after the repair."""
 

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators import marts, names, refine
-from touchline.operators.lookups import sized_lookup
 from touchline.sources.tables import read_source
 
 
@@ -66,9 +65,7 @@ class Layers:
         """Cached or page names of any club id, counted and broadcast when small."""
         return self._memo(
             "name_lookup",
-            lambda: sized_lookup(
-                names.resolved_names(self.source("name_cache"), self.source("club_pages")), materialize=False
-            ),
+            lambda: names.resolved_names_lookup(self.source("name_cache"), self.source("club_pages")),
         )
 
     # gold

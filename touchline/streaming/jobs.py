@@ -10,7 +10,6 @@ from pyspark.sql import types as T
 
 from touchline.functions.expressions import is_blank, result_flags
 from touchline.operators import marts, names, refine
-from touchline.operators.lookups import sized_lookup
 from touchline.schemas import SOURCE_SCHEMAS, STANDINGS_FIRST_SEASON, STANDINGS_LAST_SEASON
 from touchline.streaming.sinks import UpdateLog, run_until_caught_up, table_stream
 
@@ -145,7 +144,7 @@ def stream_leaderboard(
     """Process the match rows available now and return the current standings; format,
     stage and positions follow every row that has arrived."""
     games = table_stream(spark, games_folder, games_glob, SOURCE_SCHEMAS["games"], files_per_batch)
-    lookup = sized_lookup(names.resolved_names(cache, pages), materialize=False)
+    lookup = names.resolved_names_lookup(cache, pages)
     matches = repaired_matches(games, lookup, refine.silver_cups(competitions))
     log = UpdateLog(f"{work}/records")
     run_until_caught_up(round_record_updates(matches, first, last), log, f"{work}/checkpoint")
