@@ -54,13 +54,7 @@ def competition_format(games: DataFrame) -> DataFrame:
     largest round text ends in `. Matchday`; else `tournament` when a round starts
     with `Group`; else `cup`. Round texts compare as plain text."""
     return games.groupBy("season", F.col("name").alias("competition_name")).agg(
-        F.when(
-            (F.count_distinct("round") > 20) & F.max("round").endswith(". Matchday"),
-            F.lit("league"),
-        )
-        .when(F.bool_or(F.col("round").startswith("Group")), F.lit("tournament"))
-        .otherwise(F.lit("cup"))
-        .alias("format")
+        competition_format_of("round").alias("format")
     )
 
 
@@ -144,27 +138,36 @@ def club_round_record(records: DataFrame) -> DataFrame:
     return paired.selectExpr(*ROUND_KEYS, "coalesce(h.name, a.name) AS club_name", *totals)
 
 
-def format_from_records(records: DataFrame) -> DataFrame:
-    """Competition format per season and competition from the rounds of the side
-    records (every match has a home and an away record, so these are the matches'
-    rounds)."""
-    rounds = records.select("season", "competition_name", "round")
-    return rounds.groupBy("season", "competition_name").agg(
-        F.when(
-            (F.count_distinct("round") > 20) & F.max("round").endswith(". Matchday"),
-            F.lit("league"),
-        )
-        .when(F.bool_or(F.col("round").startswith("Group")), F.lit("tournament"))
+def competition_format_of(round_: str, window: Window | None = None) -> Column:
+    """`league` with over 20 distinct rounds whose largest round text ends in
+    `. Matchday`; else `tournament` when a round starts with `Group`; else `cup`.
+    Round texts compare as plain text. An aggregate, or a window aggregate over `window`."""
+    r = F.col(round_)
+    if window is None:
+        rounds, largest, any_group = F.count_distinct(r), F.max(r), F.bool_or(r.startswith("Group"))
+    else:
+        rounds = F.size(F.collect_set(r).over(window))
+        largest = F.max(r).over(window)
+        any_group = F.bool_or(r.startswith("Group")).over(window)
+    return (
+        F.when((rounds > 20) & largest.endswith(". Matchday"), F.lit("league"))
+        .when(any_group, F.lit("tournament"))
         .otherwise(F.lit("cup"))
-        .alias("format")
     )
 
 
 def standings_from_records(records: DataFrame) -> DataFrame:
     """The standings from per-round side records. Shared by the batch model and the
-    streaming standings, which keep these records as running aggregates."""
-    fmt = format_from_records(records)
-    rounds = club_round_record(records).join(fmt, ["season", "competition_name"], "inner")
+    streaming standings, which keep these records as running aggregates.
+
+    The paired round records are shuffled once on (season, competition). The format
+    is a window aggregate over that partition, and the stage totals and the ranking
+    group by finer keys of the same partition, so neither needs another shuffle or a
+    second pass over the matches.
+    """
+    rounds = club_round_record(records)
+    competition_season = Window.partitionBy("season", "competition_name")
+    rounds = rounds.withColumn("format", competition_format_of("round", competition_season))
     rounds = rounds.withColumn("stage", stage("round", "format"))
     out = standings_position(standings_totals(rounds))
     return out.select(*[F.col(c).cast("bigint") if c in _BIGINTS else F.col(c) for c in LEADERBOARD_COLUMNS])
