@@ -319,55 +319,74 @@ def goal_formation(
     is eligible when the competition season has fewer than `min_matches` matches or it
     was used at least `min_uses` times. The best eligible formation has the highest
     rate, ties to the smaller formation text.
+
+    One pass over the matches: a single aggregate per competition season and formation
+    (with a map-side partial step) yields both the formation records and the pieces of
+    the match figures; one window per competition season then adds the totals and
+    picks the best formation. A competition season holds one row per formation there.
     """
     keys = ["season", "competition_id", "name"]
     g = gold_games_df.select(
         *keys, "attendance", "home_club_goals", "away_club_goals",
         "home_club_formation", "away_club_formation",
     )
-    has_att = F.col("attendance").isNotNull()
-    groups = g.groupBy(*keys).agg(
-        F.sum(F.when(has_att, F.col("home_club_goals") + F.col("away_club_goals"))).alias("total_goals"),
-        F.avg("attendance").alias("avg_attendance"),
-        F.count("attendance").alias("_attended"),
-        F.count(F.lit(1)).alias("_matches"),
-    )
+
+    # Each match gives two side rows. The home row also carries the match's own
+    # figures (attendance and total goals), so summing them over all side rows of a
+    # competition season counts every match once.
     def side(own: str, other: str) -> Column:
+        home = own == "home"
+        att = F.col("attendance") if home else F.lit(None).cast("bigint")
         return F.struct(
-            *[F.col(k).alias(k) for k in keys],
+            F.lit(home).alias("_home"),
             F.col(f"{own}_club_formation").alias("formation"),
-            F.col(f"{own}_club_goals").alias("goals_for"),
-            F.col(f"{other}_club_goals").alias("goals_against"),
+            F.col(f"{own}_club_goals").alias("_gf"),
+            F.col(f"{other}_club_goals").alias("_ga"),
+            att.alias("_att"),
         )
 
-    sides = g.select(F.inline(F.array(side("home", "away"), side("away", "home"))))
-    rates = (
-        sides.filter(F.col("formation").isNotNull())
-        .groupBy(*keys, "formation")
-        .agg(
-            F.count(F.lit(1)).alias("_uses"),
-            F.sum(F.when(F.col("goals_for") > F.col("goals_against"), 1).otherwise(0)).alias("_wins"),
-        )
-        .withColumn("_rate", win_percentage("_wins", "_uses"))
+    sides = g.select(*keys, F.inline(F.array(side("home", "away"), side("away", "home"))))
+    has_att = F.col("_att").isNotNull()
+    per_formation = sides.groupBy(*keys, "formation").agg(
+        F.count(F.lit(1)).alias("_uses"),
+        F.sum(F.when(F.col("_gf") > F.col("_ga"), 1).otherwise(0)).alias("_wins"),
+        F.count_if(F.col("_home")).alias("_matches"),
+        F.count("_att").alias("_attended"),
+        F.sum("_att").alias("_att_sum"),
+        F.sum(F.when(has_att, F.col("_gf") + F.col("_ga"))).alias("_goals"),
+    )
+
+    season = Window.partitionBy(*keys)
+    matches = F.sum("_matches").over(season)
+    attended = F.sum("_attended").over(season)
+    rate = win_percentage("_wins", "_uses")
+    eligible = (
+        F.col("formation").isNotNull()
+        & F.col("name").isNotNull()
+        & ((matches < min_matches) | (F.col("_uses") >= min_uses))
+    )
+    ranked = per_formation.select(
+        *keys,
+        "formation",
+        eligible.alias("_eligible"),
+        rate.alias("_rate"),
+        F.sum("_goals").over(season).alias("total_goals"),
+        F.try_divide(F.sum("_att_sum").over(season).cast("double"), attended.cast("double")).alias("avg_attendance"),
+        attended.alias("_attended_matches"),
     )
-    counts = groups.select(*keys, "_matches")
-    eligible = rates.join(counts, keys, "inner").filter(
-        (F.col("_matches") < min_matches) | (F.col("_uses") >= min_uses)
+    best_first = Window.partitionBy(*keys).orderBy(
+        F.desc("_eligible"), F.desc("_rate"), F.asc_nulls_last("formation")
     )
-    w = Window.partitionBy(*keys).orderBy(F.desc("_rate"), F.asc_nulls_last("formation"))
-    best = (
-        eligible.withColumn("_rank", F.row_number().over(w))
-        .filter(F.col("_rank") == 1)
-        .select(*keys, F.col("formation").alias("best_formation"), F.col("_rate").alias("best_formation_win_rate"))
+    top = ranked.withColumn("_rank", F.row_number().over(best_first)).filter(
+        (F.col("_rank") == 1) & (F.col("_attended_matches") > 0)
     )
-    stats = groups.filter(F.col("_attended") > 0)
-    return stats.join(best, keys, "left").select(
+    return top.select(
         "season",
         "name",
         F.col("total_goals").cast("bigint").alias("total_goals"),
         F.col("avg_attendance").cast("double").alias("avg_attendance"),
-        "best_formation",
-        "best_formation_win_rate",
+        F.when(F.col("_eligible"), F.col("formation")).alias("best_formation"),
+        F.when(F.col("_eligible"), F.col("_rate")).alias("best_formation_win_rate"),
     )
 
 
