@@ -63,6 +63,7 @@ CASES = {
     "player_value_history": stats_sql.PLAYER_VALUE_HISTORY_SQL,
     "top_scorers": stats_sql.TOP_SCORERS_SQL,
     "discipline_summary": stats_sql.DISCIPLINE_SUMMARY_SQL,
+    "player_season_output": stats_sql.PLAYER_SEASON_OUTPUT_SQL,
     "home_advantage": matchplay_sql.HOME_ADVANTAGE_SQL,
     "head_to_head": matchplay_sql.HEAD_TO_HEAD_SQL,
     "goal_minute_bands": matchplay_sql.GOAL_MINUTE_BANDS_SQL,

@@ -8,7 +8,7 @@ fixed however many rows a group holds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -64,6 +64,48 @@ def top_scorers(appearances: DataFrame, games: DataFrame, players: DataFrame, k:
     )
 
 
+def player_season_output(appearances: DataFrame, games: DataFrame, players: DataFrame) -> DataFrame:
+    """Per player, season and competition: appearances, minutes, goals, assists, cards
+    and goals per 90 minutes (NULL without minutes played), with the player's name.
+
+    Appearances are summed per player, season and competition after the season is
+    attached by match id, so the name join carries one row per player season, not one
+    per appearance.
+    """
+    a = appearances.select(
+        "game_id", "player_id", "competition_id", "minutes_played", "goals", "assists", "yellow_cards", "red_cards"
+    )
+
+    def total(c: str) -> Column:
+        return F.sum(F.coalesce(c, F.lit(0))).cast("bigint").alias(c)
+
+    per_season = (
+        a.join(game_seasons(games), "game_id", "inner")
+        .groupBy("player_id", "season", "competition_id")
+        .agg(
+            F.count(F.lit(1)).alias("appearances"),
+            *[total(c) for c in ("minutes_played", "goals", "assists", "yellow_cards", "red_cards")],
+        )
+    )
+    names = players.select("player_id", F.col("name").alias("player_name"))
+    return per_season.join(names, "player_id", "left").select(
+        "player_id",
+        "player_name",
+        "season",
+        "competition_id",
+        "appearances",
+        "minutes_played",
+        "goals",
+        "assists",
+        "yellow_cards",
+        "red_cards",
+        F.when(
+            F.col("minutes_played") > 0,
+            F.col("goals").cast("double") * F.lit(90.0) / F.col("minutes_played").cast("double"),
+        ).alias("goals_per_90"),
+    )
+
+
 def discipline_summary(appearances: DataFrame, games: DataFrame) -> DataFrame:
     """Yellow and red cards per club and season, matches played and cards per match."""
     a = appearances.select("game_id", "player_club_id", "yellow_cards", "red_cards")

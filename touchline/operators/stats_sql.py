@@ -37,3 +37,20 @@ SELECT a.player_club_id AS club_id, gs.season, sum(coalesce(a.yellow_cards, 0)):
 FROM appearances a JOIN gs ON gs.game_id = a.game_id
 GROUP BY a.player_club_id, gs.season
 """
+
+PLAYER_SEASON_OUTPUT_SQL = """
+WITH gs AS (SELECT DISTINCT game_id, season FROM games),
+ps AS (
+  SELECT a.player_id, gs.season, a.competition_id, count(*)::BIGINT AS appearances,
+         sum(coalesce(a.minutes_played, 0))::BIGINT AS minutes_played,
+         sum(coalesce(a.goals, 0))::BIGINT AS goals, sum(coalesce(a.assists, 0))::BIGINT AS assists,
+         sum(coalesce(a.yellow_cards, 0))::BIGINT AS yellow_cards,
+         sum(coalesce(a.red_cards, 0))::BIGINT AS red_cards
+  FROM appearances a JOIN gs ON gs.game_id = a.game_id
+  GROUP BY a.player_id, gs.season, a.competition_id
+)
+SELECT ps.player_id, p.name AS player_name, ps.season, ps.competition_id, ps.appearances,
+       ps.minutes_played, ps.goals, ps.assists, ps.yellow_cards, ps.red_cards,
+       CASE WHEN ps.minutes_played > 0 THEN ps.goals::DOUBLE * 90.0 / ps.minutes_played END AS goals_per_90
+FROM ps LEFT JOIN players p ON p.player_id = ps.player_id
+"""

@@ -323,6 +323,12 @@ def top_scorers(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     return stats.top_scorers(lay.source("appearances"), lay.source("games"), lay.source("players"), k)
 
 
+def player_season_output(spark: SparkSession, root: str) -> DataFrame:
+    """Appearances, minutes, goals, assists and cards per player, season and competition."""
+    lay = Layers(spark, root)
+    return stats.player_season_output(lay.source("appearances"), lay.source("games"), lay.source("players"))
+
+
 def discipline_summary(spark: SparkSession, root: str) -> DataFrame:
     """Cards per club and season."""
     lay = Layers(spark, root)
