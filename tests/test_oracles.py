@@ -68,6 +68,7 @@ CASES = {
     "head_to_head": matchplay_sql.HEAD_TO_HEAD_SQL,
     "goal_minute_bands": matchplay_sql.GOAL_MINUTE_BANDS_SQL,
     "card_reasons": matchplay_sql.CARD_REASONS_SQL,
+    "club_form": matchplay_sql.CLUB_FORM_SQL,
 }
 
 

@@ -165,3 +165,71 @@ def card_reasons(game_events: DataFrame, games: DataFrame) -> DataFrame:
     return _per_competition_season(per_match, games, ["card", "reason"], "cards").select(
         "competition_id", "season", "card", "reason", "cards", "share"
     )
+
+
+# Matches in a club's form line.
+FORM_LENGTH = 5
+
+
+def club_form(games: DataFrame, length: int = FORM_LENGTH) -> DataFrame:
+    """Each club's form before every scored match: its previous `length` scored matches
+    (by date, then game id, side and result), their points (3 for a win, 1 for a draw) and results as a
+    line of W, D and L, oldest first.
+
+    No window holds all matches of a club, since a club may play in a large share of
+    all matches. The matches are grouped per club and month. Each month gives its last
+    `length` matches, and a window over a club's months (one row per month) carries
+    those of the previous `length` months forward; at least `length` earlier matches
+    lie in them when the club played that often. Earlier matches of the same month come
+    from a window over that club's month.
+    """
+
+    def side(own: str, other: str) -> Column:
+        gf, ga = F.col(f"{own}_club_goals"), F.col(f"{other}_club_goals")
+        return F.struct(
+            F.lit(own).alias("side"),
+            F.col(f"{own}_club_id").alias("club_id"),
+            F.when(gf > ga, F.lit("W")).when(gf == ga, F.lit("D")).otherwise(F.lit("L")).alias("result"),
+        )
+
+    m = scored_matches(games)
+    sides = m.select("game_id", "date", F.inline(F.array(side("home", "away"), side("away", "home"))))
+    sides = sides.withColumn("month", F.trunc("date", "month")).withColumn(
+        "entry", F.struct("date", "game_id", "side", "result")
+    )
+
+    in_month = Window.partitionBy("club_id", "month").orderBy("date", "game_id", "side", "result")
+    sides = sides.withColumn("_earlier", F.collect_list("entry").over(in_month.rowsBetween(-length, -1)))
+
+    newest_first = Window.partitionBy("club_id", "month").orderBy(
+        F.desc("date"), F.desc("game_id"), F.desc("side"), F.desc("result")
+    )
+    month_tail = (
+        sides.withColumn("_n", F.row_number().over(newest_first))
+        .filter(F.col("_n") <= length)
+        .groupBy("club_id", "month")
+        .agg(F.collect_list("entry").alias("_tail"))
+    )
+    before = Window.partitionBy("club_id").orderBy("month").rowsBetween(-length, -1)
+    carried = month_tail.select(
+        "club_id", "month", F.flatten(F.collect_list("_tail").over(before)).alias("_carried")
+    )
+
+    joined = sides.join(carried, ["club_id", "month"], "inner")
+    history = F.array_sort(F.concat(F.coalesce("_carried", F.array()), "_earlier"))
+    last = F.slice(history, F.greatest(F.size(history) - length + 1, F.lit(1)), length)
+    results = F.transform(last, lambda e: e["result"])
+    points = F.aggregate(
+        results,
+        F.lit(0).cast("bigint"),
+        lambda acc, r: acc + F.when(r == "W", 3).when(r == "D", 1).otherwise(0),
+    )
+    return joined.select(
+        "game_id",
+        "date",
+        "club_id",
+        "side",
+        F.size(last).cast("bigint").alias("form_matches"),
+        points.alias("form_points"),
+        F.array_join(results, "").alias("form"),
+    )

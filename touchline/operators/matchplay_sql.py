@@ -79,3 +79,31 @@ SELECT competition_id, season, card, reason, cards,
        cards::DOUBLE / sum(cards) OVER (PARTITION BY competition_id, season) AS share
 FROM s
 """
+
+CLUB_FORM_SQL = """
+WITH m AS (
+  SELECT DISTINCT game_id, competition_id, season, date, home_club_id, away_club_id,
+         home_club_goals, away_club_goals
+  FROM games WHERE home_club_goals IS NOT NULL AND away_club_goals IS NOT NULL
+),
+s AS (
+  SELECT game_id, date, home_club_id AS club_id, 'home' AS side,
+         CASE WHEN home_club_goals > away_club_goals THEN 'W'
+              WHEN home_club_goals = away_club_goals THEN 'D' ELSE 'L' END AS result
+  FROM m
+  UNION ALL
+  SELECT game_id, date, away_club_id AS club_id, 'away' AS side,
+         CASE WHEN away_club_goals > home_club_goals THEN 'W'
+              WHEN away_club_goals = home_club_goals THEN 'D' ELSE 'L' END AS result
+  FROM m
+),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY club_id ORDER BY date, game_id, side, result) AS rn FROM s
+)
+SELECT t.game_id, t.date, t.club_id, t.side,
+       count(p.rn)::BIGINT AS form_matches,
+       coalesce(sum(CASE p.result WHEN 'W' THEN 3 WHEN 'D' THEN 1 WHEN 'L' THEN 0 END), 0)::BIGINT AS form_points,
+       coalesce(string_agg(p.result, '' ORDER BY p.rn), '') AS form
+FROM r t LEFT JOIN r p ON p.club_id = t.club_id AND p.rn BETWEEN t.rn - 5 AND t.rn - 1
+GROUP BY t.game_id, t.date, t.club_id, t.side, t.rn
+"""

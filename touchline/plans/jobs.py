@@ -373,6 +373,11 @@ def card_reasons(spark: SparkSession, root: str) -> DataFrame:
     return matchplay.card_reasons(lay.source("game_events"), lay.source("games"))
 
 
+def club_form(spark: SparkSession, root: str) -> DataFrame:
+    """Each club's points and results in its previous five matches, before every match."""
+    return matchplay.club_form(Layers(spark, root).source("games"))
+
+
 def transfer_network_rank(spark: SparkSession, root: str) -> DataFrame:
     """PageRank of clubs over the network of player moves between them."""
     return network.transfer_network_rank(Layers(spark, root).source("transfers"))
