@@ -286,3 +286,18 @@ def test_round_record_pairs_every_spelling_like_a_full_outer_join(spark):
     assert_rows_equal([tuple(r) for r in got.collect()], [tuple(r) for r in brute.collect()])
     club7 = sorted((r.club_name or "", r.games_played) for r in got.filter(F.col("club_id") == 7).collect())
     assert club7 == [("Club 7", 3), ("Club 7 ", 3)]
+
+
+def test_exploration_columns_drop_only_the_listed_columns(spark):
+    players = spark.createDataFrame(
+        [(1, "A", "B", "A B", "Town", "2025-06-30 00:00:00", "Attack")],
+        "player_id bigint, first_name string, last_name string, name string, city_of_birth string, "
+        "contract_expiration_date string, position string",
+    )
+    assert refine.exploration_columns(players, "players").columns == ["player_id", "name", "position"]
+    transfers = spark.createDataFrame(
+        [(1, datetime.date(2020, 7, 1), "20/21", Decimal("1.000"))],
+        "player_id bigint, transfer_date date, transfer_season string, transfer_fee decimal(15,3)",
+    )
+    assert refine.exploration_columns(transfers, "transfers").columns == ["player_id", "transfer_season"]
+    assert refine.exploration_columns(players, "clubs").columns == players.columns

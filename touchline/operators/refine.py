@@ -318,6 +318,20 @@ def gold_appearances(silver_appearances_df: DataFrame) -> DataFrame:
     return silver_appearances_df.select(*SILVER_APPEARANCE_COLUMNS)
 
 
+# Columns left out when a source table is explored: player names and details not
+# used in the analysis, and the transfer date and fee.
+EXPLORATION_DROPS = {
+    "players": ("first_name", "last_name", "city_of_birth", "contract_expiration_date"),
+    "transfers": ("transfer_date", "transfer_fee"),
+}
+
+
+def exploration_columns(df: DataFrame, table: str) -> DataFrame:
+    """The exploration view of a source table: players and transfers without the
+    columns in `EXPLORATION_DROPS`; other tables unchanged."""
+    return df.drop(*EXPLORATION_DROPS.get(table, ()))
+
+
 def player_profiles(players: DataFrame) -> DataFrame:
     """The exploration profile of each player: eleven columns plus hometown."""
     return players.select(
