@@ -48,7 +48,7 @@ def brute_force_form(sides):
 def test_club_form_carries_matches_across_empty_months(spark):
     games = spark.createDataFrame(season_of_club_one(), GAMES_DDL)
     got = matchplay.club_form(games)
-    m = matchplay.scored_matches(games)
+    m = matchplay.scored_match_rows(games)
     sides = m.select(
         "game_id", "date",
         F.inline(F.array(

@@ -23,12 +23,12 @@ CARD_KINDS = (
 )
 
 
-def scored_matches(games: DataFrame, *extra: str) -> DataFrame:
-    """One row per distinct (game_id, competition, season, date, clubs, scores, `extra`)
-    with both scores known; repeated match rows count once."""
+def scored_match_rows(games: DataFrame) -> DataFrame:
+    """One row per distinct (game_id, competition, season, date, clubs, scores) with
+    both scores known; repeated match rows count once."""
     cols = (
         "game_id", "competition_id", "season", "date", "home_club_id", "away_club_id",
-        "home_club_goals", "away_club_goals", *extra,
+        "home_club_goals", "away_club_goals",
     )
     return (
         games.select(*cols)
@@ -44,7 +44,7 @@ def _share(part: str, whole: str) -> Column:
 def home_advantage(games: DataFrame) -> DataFrame:
     """Per competition and season: scored matches, home wins, draws and away wins with
     their shares, and mean goals of the home and the away side per match."""
-    m = scored_matches(games)
+    m = scored_match_rows(games)
     hg, ag = F.col("home_club_goals"), F.col("away_club_goals")
     totals = m.groupBy("competition_id", "season").agg(
         F.count(F.lit(1)).alias("matches"),
@@ -76,7 +76,7 @@ def head_to_head(games: DataFrame) -> DataFrame:
     draws, goals of each, and the first and last meeting dates. Only pairs that played
     each other appear; nothing pairs clubs that never met.
     """
-    m = scored_matches(games)
+    m = scored_match_rows(games)
     home_is_a = F.col("home_club_id") < F.col("away_club_id")
     a_goals = F.when(home_is_a, F.col("home_club_goals")).otherwise(F.col("away_club_goals"))
     b_goals = F.when(home_is_a, F.col("away_club_goals")).otherwise(F.col("home_club_goals"))
@@ -192,7 +192,7 @@ def club_form(games: DataFrame, length: int = FORM_LENGTH) -> DataFrame:
             F.when(gf > ga, F.lit("W")).when(gf == ga, F.lit("D")).otherwise(F.lit("L")).alias("result"),
         )
 
-    m = scored_matches(games)
+    m = scored_match_rows(games)
     sides = m.select("game_id", "date", F.inline(F.array(side("home", "away"), side("away", "home"))))
     sides = sides.withColumn("month", F.trunc("date", "month")).withColumn(
         "entry", F.struct("date", "game_id", "side", "result")
