@@ -69,6 +69,8 @@ CASES = {
     "goal_minute_bands": matchplay_sql.GOAL_MINUTE_BANDS_SQL,
     "card_reasons": matchplay_sql.CARD_REASONS_SQL,
     "club_form": matchplay_sql.CLUB_FORM_SQL,
+    "transfer_flows": matchplay_sql.TRANSFER_FLOWS_SQL,
+    "club_captains": matchplay_sql.CLUB_CAPTAINS_SQL,
 }
 
 

@@ -233,3 +233,69 @@ def club_form(games: DataFrame, length: int = FORM_LENGTH) -> DataFrame:
         points.alias("form_points"),
         F.array_join(results, "").alias("form"),
     )
+
+
+def transfer_flows(transfers: DataFrame, clubs: DataFrame) -> DataFrame:
+    """Moves between domestic leagues: per (from league, to league), over distinct
+    transfer rows, the number of moves, paid, free and unknown-fee moves, the summed
+    fees and the mean market value at the move. A club id that is not a club (such
+    as Without Club or Retired) or a club without a league gives a NULL league.
+
+    Each move looks up the league of both clubs in the club table, which holds one
+    row per club; the lookup is an equi-join that Spark broadcasts when the table is
+    small and shuffles otherwise.
+    """
+    leagues = clubs.select("club_id", F.col("domestic_competition_id").alias("competition_id"))
+    moves = transfers.select(
+        "player_id", "transfer_date", "transfer_season", "from_club_id", "to_club_id",
+        "transfer_fee", "market_value_in_eur", "from_club_name", "to_club_name", "player_name",
+    ).distinct()
+    fee = F.col("transfer_fee")
+    def league_of(side: str) -> DataFrame:
+        return leagues.select(
+            F.col("club_id").alias(f"{side}_club_id"), F.col("competition_id").alias(f"{side}_competition_id")
+        )
+
+    with_leagues = moves.join(league_of("from"), "from_club_id", "left").join(league_of("to"), "to_club_id", "left")
+    return with_leagues.groupBy("from_competition_id", "to_competition_id").agg(
+        F.count(F.lit(1)).alias("moves"),
+        F.count_if(fee > 0).alias("paid_moves"),
+        F.count_if(fee == 0).alias("free_moves"),
+        F.count_if(fee.isNull()).alias("unknown_fee_moves"),
+        F.sum(fee).alias("total_fees"),
+        F.avg(F.col("market_value_in_eur").cast("double")).alias("mean_market_value"),
+    )
+
+
+def club_captains(lineups: DataFrame, games: DataFrame, players: DataFrame) -> DataFrame:
+    """Who captained each club in each season: per club, season and player, the
+    matches the player was named captain in the line-up, and that count's share of the
+    club's matches with a named captain that season. An entry made twice counts once.
+    """
+    captains = lineups.filter(F.col("team_captain")).select("game_id", "club_id", "player_id").distinct()
+    seasons = games.select("game_id", "season").distinct()
+    per_player = (
+        captains.join(seasons, "game_id", "inner")
+        .groupBy("club_id", "season", "player_id")
+        .agg(F.count(F.lit(1)).alias("captained"))
+    )
+    club_matches = (
+        captains.select("game_id", "club_id").distinct()
+        .join(seasons, "game_id", "inner")
+        .groupBy("club_id", "season")
+        .agg(F.count(F.lit(1)).alias("club_matches"))
+    )
+    names = players.select("player_id", F.col("name").alias("player_name"))
+    return (
+        per_player.join(club_matches, ["club_id", "season"], "inner")
+        .join(names, "player_id", "left")
+        .select(
+            "club_id",
+            "season",
+            "player_id",
+            "player_name",
+            "captained",
+            "club_matches",
+            (F.col("captained").cast("double") / F.col("club_matches").cast("double")).alias("share"),
+        )
+    )

@@ -107,3 +107,36 @@ SELECT t.game_id, t.date, t.club_id, t.side,
 FROM r t LEFT JOIN r p ON p.club_id = t.club_id AND p.rn BETWEEN t.rn - 5 AND t.rn - 1
 GROUP BY t.game_id, t.date, t.club_id, t.side, t.rn
 """
+
+TRANSFER_FLOWS_SQL = """
+WITH t AS (
+  SELECT DISTINCT player_id, transfer_date, transfer_season, from_club_id, to_club_id, transfer_fee,
+         market_value_in_eur, from_club_name, to_club_name, player_name
+  FROM transfers
+)
+SELECT f.domestic_competition_id AS from_competition_id, o.domestic_competition_id AS to_competition_id,
+       count(*)::BIGINT AS moves,
+       count(*) FILTER (WHERE t.transfer_fee > 0)::BIGINT AS paid_moves,
+       count(*) FILTER (WHERE t.transfer_fee = 0)::BIGINT AS free_moves,
+       count(*) FILTER (WHERE t.transfer_fee IS NULL)::BIGINT AS unknown_fee_moves,
+       sum(t.transfer_fee) AS total_fees,
+       avg(t.market_value_in_eur::DOUBLE) AS mean_market_value
+FROM t LEFT JOIN clubs f ON f.club_id = t.from_club_id LEFT JOIN clubs o ON o.club_id = t.to_club_id
+GROUP BY ALL
+"""
+
+CLUB_CAPTAINS_SQL = """
+WITH c AS (SELECT DISTINCT game_id, club_id, player_id FROM game_lineups WHERE team_captain),
+s AS (SELECT DISTINCT game_id, season FROM games),
+pp AS (
+  SELECT c.club_id, s.season, c.player_id, count(*)::BIGINT AS captained
+  FROM c JOIN s USING (game_id) GROUP BY ALL
+),
+cm AS (
+  SELECT m.club_id, s.season, count(*)::BIGINT AS club_matches
+  FROM (SELECT DISTINCT game_id, club_id FROM c) m JOIN s USING (game_id) GROUP BY ALL
+)
+SELECT pp.club_id, pp.season, pp.player_id, p.name AS player_name, pp.captained, cm.club_matches,
+       pp.captained::DOUBLE / cm.club_matches AS share
+FROM pp JOIN cm USING (club_id, season) LEFT JOIN players p ON p.player_id = pp.player_id
+"""

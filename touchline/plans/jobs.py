@@ -378,6 +378,18 @@ def club_form(spark: SparkSession, root: str) -> DataFrame:
     return matchplay.club_form(Layers(spark, root).source("games"))
 
 
+def transfer_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Moves, fees and market values between pairs of domestic leagues."""
+    lay = Layers(spark, root)
+    return matchplay.transfer_flows(lay.source("transfers"), lay.source("clubs"))
+
+
+def club_captains(spark: SparkSession, root: str) -> DataFrame:
+    """Captains of each club and season with their matches as captain."""
+    lay = Layers(spark, root)
+    return matchplay.club_captains(lay.source("game_lineups"), lay.source("games"), lay.source("players"))
+
+
 def transfer_network_rank(spark: SparkSession, root: str) -> DataFrame:
     """PageRank of clubs over the network of player moves between them."""
     return network.transfer_network_rank(Layers(spark, root).source("transfers"))
