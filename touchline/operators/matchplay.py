@@ -271,23 +271,27 @@ def club_captains(lineups: DataFrame, games: DataFrame, players: DataFrame) -> D
     """Who captained each club in each season: per club, season and player, the
     matches the player was named captain in the line-up, and that count's share of the
     club's matches with a named captain that season. An entry made twice counts once.
+
+    One pass over the line-ups: the captains of each match and club are gathered into
+    a short sorted list, so the club's matches are counted from each list's first entry
+    and the line-ups are read once.
     """
-    captains = lineups.filter(F.col("team_captain")).select("game_id", "club_id", "player_id").distinct()
+    per_match = (
+        lineups.filter(F.col("team_captain"))
+        .groupBy("game_id", "club_id")
+        .agg(F.array_sort(F.collect_set("player_id")).alias("_captains"))
+    )
     seasons = games.select("game_id", "season").distinct()
-    per_player = (
-        captains.join(seasons, "game_id", "inner")
-        .groupBy("club_id", "season", "player_id")
-        .agg(F.count(F.lit(1)).alias("captained"))
+    named = per_match.join(seasons, "game_id", "inner").select(
+        "club_id", "season", F.posexplode("_captains").alias("_pos", "player_id")
     )
-    club_matches = (
-        captains.select("game_id", "club_id").distinct()
-        .join(seasons, "game_id", "inner")
-        .groupBy("club_id", "season")
-        .agg(F.count(F.lit(1)).alias("club_matches"))
+    per_player = named.groupBy("club_id", "season", "player_id").agg(
+        F.count(F.lit(1)).alias("captained"), F.count_if(F.col("_pos") == 0).alias("_first")
     )
+    club_season = Window.partitionBy("club_id", "season")
     names = players.select("player_id", F.col("name").alias("player_name"))
     return (
-        per_player.join(club_matches, ["club_id", "season"], "inner")
+        per_player.withColumn("club_matches", F.sum("_first").over(club_season).cast("bigint"))
         .join(names, "player_id", "left")
         .select(
             "club_id",
