@@ -78,6 +78,8 @@ PLAN_CHECKED = [
     "leaderboard", "club_win_analysis", "goal_formation", "players_model", "mart_player_transfer_analysis",
     "gold_games", "silver_appearances", "current_squad", "top_valued_players", "player_card", "top_scorers",
     "check_unique_keys", "check_references", "null_profile", "club_games_reconciliation",
+    "home_advantage", "head_to_head", "goal_minute_bands", "card_reasons", "club_form", "transfer_flows",
+    "club_captains", "player_season_output",
 ]
 
 
