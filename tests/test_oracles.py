@@ -71,6 +71,7 @@ CASES = {
     "club_form": matchplay_sql.CLUB_FORM_SQL,
     "transfer_flows": matchplay_sql.TRANSFER_FLOWS_SQL,
     "club_captains": matchplay_sql.CLUB_CAPTAINS_SQL,
+    "standings_by_matchday": matchplay_sql.STANDINGS_BY_MATCHDAY_SQL,
 }
 
 

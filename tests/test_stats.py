@@ -79,7 +79,7 @@ PLAN_CHECKED = [
     "gold_games", "silver_appearances", "current_squad", "top_valued_players", "player_card", "top_scorers",
     "check_unique_keys", "check_references", "null_profile", "club_games_reconciliation",
     "home_advantage", "head_to_head", "goal_minute_bands", "card_reasons", "club_form", "transfer_flows",
-    "club_captains", "player_season_output",
+    "club_captains", "player_season_output", "standings_by_matchday",
 ]
 
 

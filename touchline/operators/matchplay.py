@@ -303,3 +303,101 @@ def club_captains(lineups: DataFrame, games: DataFrame, players: DataFrame) -> D
             (F.col("captained").cast("double") / F.col("club_matches").cast("double")).alias("share"),
         )
     )
+
+
+# League rounds are named `<N>. Matchday`.
+MATCHDAY_ROUND = r"^[0-9]+\. Matchday$"
+
+
+def standings_by_matchday(games: DataFrame) -> DataFrame:
+    """Each league's table after every matchday: per competition, season, matchday and
+    club, the club's record over matchdays 1..N and its position (points, goal
+    difference and goals for descending, then club id).
+
+    Scored matches of `<N>. Matchday` rounds count, repeated rows once. A club appears
+    after every matchday of its competition season from 1 to the season's last, also
+    after matchdays it did not play. Its matchday results are gathered into one short
+    list per club and season (one entry per matchday), and the running totals after
+    each matchday are computed in place from it; positions are then ranked among the
+    clubs of one competition, season and matchday.
+    """
+
+    def side(own: str, other: str) -> Column:
+        gf, ga = F.col(f"{own}_club_goals"), F.col(f"{other}_club_goals")
+        return F.struct(
+            F.col(f"{own}_club_id").alias("club_id"),
+            gf.alias("gf"),
+            ga.alias("ga"),
+        )
+
+    m = (
+        games.select(
+            "game_id", "competition_id", "season", "round", "date", "home_club_id", "away_club_id",
+            "home_club_goals", "away_club_goals",
+        )
+        .filter(
+            F.col("home_club_goals").isNotNull()
+            & F.col("away_club_goals").isNotNull()
+            & F.col("round").rlike(MATCHDAY_ROUND)
+        )
+        .distinct()
+    )
+    sides = m.select(
+        "competition_id",
+        "season",
+        F.substring_index("round", ".", 1).cast("bigint").alias("matchday"),
+        F.inline(F.array(side("home", "away"), side("away", "home"))),
+    )
+    per_matchday = sides.groupBy("competition_id", "season", "club_id", "matchday").agg(
+        F.count(F.lit(1)).alias("played"),
+        F.count_if(F.col("gf") > F.col("ga")).alias("wins"),
+        F.count_if(F.col("gf") == F.col("ga")).alias("draws"),
+        F.count_if(F.col("gf") < F.col("ga")).alias("losses"),
+        F.sum("gf").alias("gf"),
+        F.sum("ga").alias("ga"),
+    )
+    measures = ("played", "wins", "draws", "losses", "gf", "ga")
+    per_club = per_matchday.groupBy("competition_id", "season", "club_id").agg(
+        F.collect_list(F.struct("matchday", *measures)).alias("_days")
+    )
+    last_day = F.max(F.aggregate("_days", F.lit(0).cast("bigint"), lambda acc, d: F.greatest(acc, d["matchday"])))
+    per_club = per_club.withColumn(
+        "_last", last_day.over(Window.partitionBy("competition_id", "season"))
+    )
+
+    def running(d, c: str) -> Column:
+        upto = F.filter("_days", lambda r: r["matchday"] <= d)
+        return F.aggregate(upto, F.lit(0).cast("bigint"), lambda acc, r: acc + r[c])
+
+    tables = per_club.select(
+        "competition_id",
+        "season",
+        "club_id",
+        F.explode(
+            F.transform(
+                F.sequence(F.lit(1).cast("bigint"), F.col("_last")),
+                lambda d: F.struct(d.alias("matchday"), *[running(d, c).alias(c) for c in measures]),
+            )
+        ).alias("_t"),
+    ).select("competition_id", "season", "club_id", "_t.*")
+    tables = tables.withColumn("goal_difference", F.col("gf") - F.col("ga")).withColumn(
+        "points", F.col("wins") * 3 + F.col("draws")
+    )
+    order = Window.partitionBy("competition_id", "season", "matchday").orderBy(
+        F.desc("points"), F.desc("goal_difference"), F.desc("gf"), F.asc("club_id")
+    )
+    return tables.select(
+        "competition_id",
+        "season",
+        "matchday",
+        "club_id",
+        "played",
+        "wins",
+        "draws",
+        "losses",
+        F.col("gf").alias("goals_for"),
+        F.col("ga").alias("goals_against"),
+        "goal_difference",
+        "points",
+        F.row_number().over(order).cast("bigint").alias("position"),
+    )

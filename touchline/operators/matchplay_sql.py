@@ -140,3 +140,47 @@ SELECT pp.club_id, pp.season, pp.player_id, p.name AS player_name, pp.captained,
        pp.captained::DOUBLE / cm.club_matches AS share
 FROM pp JOIN cm USING (club_id, season) LEFT JOIN players p ON p.player_id = pp.player_id
 """
+
+STANDINGS_BY_MATCHDAY_SQL = """
+WITH m AS (
+  SELECT DISTINCT game_id, competition_id, season, round, date, home_club_id, away_club_id,
+         home_club_goals, away_club_goals
+  FROM games
+  WHERE home_club_goals IS NOT NULL AND away_club_goals IS NOT NULL
+    AND regexp_full_match(round, '[0-9]+\\. Matchday')
+),
+s AS (
+  SELECT competition_id, season, CAST(split_part(round, '.', 1) AS BIGINT) AS matchday,
+         home_club_id AS club_id, home_club_goals AS gf, away_club_goals AS ga FROM m
+  UNION ALL
+  SELECT competition_id, season, CAST(split_part(round, '.', 1) AS BIGINT) AS matchday,
+         away_club_id AS club_id, away_club_goals AS gf, home_club_goals AS ga FROM m
+),
+pm AS (
+  SELECT competition_id, season, club_id, matchday, count(*) AS played,
+         count(*) FILTER (WHERE gf > ga) AS wins, count(*) FILTER (WHERE gf = ga) AS draws,
+         count(*) FILTER (WHERE gf < ga) AS losses, sum(gf) AS gf, sum(ga) AS ga
+  FROM s GROUP BY ALL
+),
+span AS (SELECT competition_id, season, max(matchday) AS last_day FROM pm GROUP BY ALL),
+grid AS (
+  SELECT c.competition_id, c.season, c.club_id, unnest(range(1, span.last_day + 1)) AS matchday
+  FROM (SELECT DISTINCT competition_id, season, club_id FROM pm) c JOIN span USING (competition_id, season)
+),
+cum AS (
+  SELECT g.competition_id, g.season, g.matchday, g.club_id,
+         sum(coalesce(pm.played, 0)) OVER w AS played, sum(coalesce(pm.wins, 0)) OVER w AS wins,
+         sum(coalesce(pm.draws, 0)) OVER w AS draws, sum(coalesce(pm.losses, 0)) OVER w AS losses,
+         sum(coalesce(pm.gf, 0)) OVER w AS goals_for, sum(coalesce(pm.ga, 0)) OVER w AS goals_against
+  FROM grid g LEFT JOIN pm USING (competition_id, season, club_id, matchday)
+  WINDOW w AS (PARTITION BY g.competition_id, g.season, g.club_id ORDER BY g.matchday
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT competition_id, season, matchday, club_id, played::BIGINT AS played, wins::BIGINT AS wins,
+       draws::BIGINT AS draws, losses::BIGINT AS losses, goals_for::BIGINT AS goals_for,
+       goals_against::BIGINT AS goals_against, (goals_for - goals_against)::BIGINT AS goal_difference,
+       (3 * wins + draws)::BIGINT AS points,
+       (row_number() OVER (PARTITION BY competition_id, season, matchday
+          ORDER BY 3 * wins + draws DESC, goals_for - goals_against DESC, goals_for DESC, club_id))::BIGINT AS position
+FROM cum
+"""

@@ -390,6 +390,11 @@ def club_captains(spark: SparkSession, root: str) -> DataFrame:
     return matchplay.club_captains(lay.source("game_lineups"), lay.source("games"), lay.source("players"))
 
 
+def standings_by_matchday(spark: SparkSession, root: str) -> DataFrame:
+    """Each league's table after every matchday, with positions."""
+    return matchplay.standings_by_matchday(Layers(spark, root).source("games"))
+
+
 def transfer_network_rank(spark: SparkSession, root: str) -> DataFrame:
     """PageRank of clubs over the network of player moves between them."""
     return network.transfer_network_rank(Layers(spark, root).source("transfers"))
