@@ -79,3 +79,33 @@ def test_head_to_head_orders_each_pair(spark):
     # repeated row counts once).
     assert record == {(1, 3): (4, 0, 4, 0), (1, 2): (2, 0, 0, 2), (1, 4): (3, 2, 0, 1)}
     assert (got[(1, 4)].club_a_goals, got[(1, 4)].club_b_goals) == (4, 5)
+
+
+def test_standings_by_matchday_carry_a_skipped_matchday(spark):
+    # Three clubs over two matchdays; club 3 does not play on matchday 2, and a cup
+    # round and an unscored league match do not count.
+    rows = [
+        (1, "GB1", 2023, "1. Matchday", datetime.date(2023, 8, 1), 1, 2, 2, 0),
+        (2, "GB1", 2023, "1. Matchday", datetime.date(2023, 8, 1), 3, 3, 1, 1),
+        (3, "GB1", 2023, "2. Matchday", datetime.date(2023, 8, 8), 2, 1, 1, 1),
+        (4, "GB1", 2023, "2. Matchday", datetime.date(2023, 8, 8), 3, 2, None, None),
+        (5, "GB1", 2023, "Final", datetime.date(2023, 8, 9), 3, 1, 5, 0),
+    ]
+    games = spark.createDataFrame(
+        rows,
+        "game_id bigint, competition_id string, season bigint, round string, date date, home_club_id bigint, "
+        "away_club_id bigint, home_club_goals bigint, away_club_goals bigint",
+    )
+    got = {
+        (r.matchday, r.club_id): (r.played, r.points, r.goal_difference, r.position)
+        for r in matchplay.standings_by_matchday(games).collect()
+    }
+    # Club 3 drew a match against itself on matchday 1 (a made-up row): one played match
+    # with a win-less draw counted from both sides.
+    assert got[(1, 1)] == (1, 3, 2, 1)
+    assert got[(1, 3)] == (2, 2, 0, 2)
+    assert got[(1, 2)] == (1, 0, -2, 3)
+    assert got[(2, 1)] == (2, 4, 2, 1)
+    assert got[(2, 3)] == (2, 2, 0, 2)
+    assert got[(2, 2)] == (2, 1, -2, 3)
+    assert len(got) == 6
