@@ -100,8 +100,12 @@ def head_to_head(games: DataFrame) -> DataFrame:
 
 
 def match_competition_season(games: DataFrame) -> DataFrame:
-    """(game_id, competition_id, season) of each match; repeated match rows count once."""
-    return games.select("game_id", "competition_id", "season").distinct()
+    """(game_id, competition_id, season) of each match; repeated match rows count once.
+
+    The rows are shuffled on game_id and de-duplicated inside that partitioning, so a
+    join on game_id needs no second shuffle of them.
+    """
+    return games.select("game_id", "competition_id", "season").repartition("game_id").distinct()
 
 
 def minute_band(minute) -> Column:
@@ -118,7 +122,12 @@ def minute_band(minute) -> Column:
 
 def _per_competition_season(per_match: DataFrame, games: DataFrame, bucket: list[str], measure: str) -> DataFrame:
     """Adds each match's competition and season to per-match counts, sums them per
-    competition, season and bucket, and adds each bucket's share of its competition season."""
+    competition, season and bucket, and adds each bucket's share of its competition season.
+
+    Callers shuffle the events on game_id before counting them per match: a match has
+    only a few events per bucket, so a map-side partial count would hardly shrink them,
+    and the counts then meet the matches in the join without another shuffle.
+    """
     summed = (
         per_match.join(match_competition_season(games), "game_id", "inner")
         .groupBy("competition_id", "season", *bucket)
@@ -131,7 +140,7 @@ def _per_competition_season(per_match: DataFrame, games: DataFrame, bucket: list
 def goal_minute_bands(game_events: DataFrame, games: DataFrame) -> DataFrame:
     """Goals per competition, season and minute band, with each band's share of the
     competition season's goals. Shoot-out kicks are not goals here."""
-    goals = game_events.filter(F.col("type") == F.lit("Goals"))
+    goals = game_events.filter(F.col("type") == F.lit("Goals")).repartition("game_id")
     per_match = goals.groupBy("game_id", minute_band("minute").alias("minute_band")).agg(F.count(F.lit(1)).alias("n"))
     return _per_competition_season(per_match, games, ["minute_band"], "goals").select(
         "competition_id", "season", "minute_band", "goals", "share"
@@ -158,7 +167,7 @@ def card_reason(description) -> Column:
 def card_reasons(game_events: DataFrame, games: DataFrame) -> DataFrame:
     """Cards per competition, season, kind and stated reason, with each row's share of
     the competition season's cards."""
-    cards = game_events.filter(F.col("type") == F.lit("Cards"))
+    cards = game_events.filter(F.col("type") == F.lit("Cards")).repartition("game_id")
     per_match = cards.groupBy(
         "game_id", card_kind("description").alias("card"), card_reason("description").alias("reason")
     ).agg(F.count(F.lit(1)).alias("n"))

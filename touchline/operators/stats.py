@@ -36,8 +36,12 @@ def player_value_history(valuations: DataFrame) -> DataFrame:
 
 
 def game_seasons(games: DataFrame) -> DataFrame:
-    """The season of each match id; repeated match rows count once."""
-    return games.select("game_id", "season").distinct()
+    """The season of each match id; repeated match rows count once.
+
+    Shuffled on game_id and de-duplicated inside that partitioning, so a join on
+    game_id needs no second shuffle of these rows.
+    """
+    return games.select("game_id", "season").repartition("game_id").distinct()
 
 
 def top_scorers(appearances: DataFrame, games: DataFrame, players: DataFrame, k: int = 10) -> DataFrame:
