@@ -182,8 +182,8 @@ FORM_LENGTH = 5
 
 def club_form(games: DataFrame, length: int = FORM_LENGTH) -> DataFrame:
     """Each club's form before every scored match: its previous `length` scored matches
-    (by date, then game id, side and result), their points (3 for a win, 1 for a draw) and results as a
-    line of W, D and L, oldest first.
+    (by date, then game id, side and result), their points (3 for a win, 1 for a draw)
+    and their results as a line of W, D and L, oldest first.
 
     No window holds all matches of a club, since a club may play in a large share of
     all matches. The matches are grouped per club and month. Each month gives its last
