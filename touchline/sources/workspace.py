@@ -3,7 +3,7 @@
 On a cluster, tables written by a job go below the shared folder the cluster names in
 `spark.checkpoint.dir`. Each run takes a fresh sub-folder, so a run never replaces or
 removes what another run wrote. Only a local session without that setting gets a
-private folder of its own, which is then also set as the session's checkpoint folder.
+private folder of its own, which becomes the session's checkpoint folder.
 """
 
 from __future__ import annotations
@@ -27,7 +27,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         )
     root = tempfile.mkdtemp(prefix="touchline-")
     spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
     return root
 
 
