@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import bpe, quality_rules, secrets, sharding, toxicity
+from touchline.llm import bpe, near_duplicates, quality_rules, secrets, sharding, toxicity
 from touchline.sources.workspace import checkpoint_root
 
 
@@ -64,3 +64,8 @@ def scan_documents(spark: SparkSession, root: str) -> DataFrame:
     return found.select(
         "doc_id", *counts, F.sha2(secrets.spans_text(base).cast("binary"), 256).alias("base_sha256"), secrets.spans_text(F.col("spans")).alias("spans")
     )
+
+
+def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """The near-duplicate group of every document, over shingles of four words."""
+    return near_duplicates.near_duplicate_groups(documents(spark, root), words=4)
