@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import bpe, near_duplicates, quality_rules, secrets, sharding, toxicity
+from touchline.llm import bpe, near_duplicates, quality_rules, repeated_passages, secrets, sharding, toxicity
 from touchline.sources.workspace import checkpoint_root
 
 
@@ -69,3 +69,12 @@ def scan_documents(spark: SparkSession, root: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """The near-duplicate group of every document, over shingles of four words."""
     return near_duplicates.near_duplicate_groups(documents(spark, root), words=4)
+
+
+def cut_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What stays of every document without the 400-byte strings that occur more than once."""
+    cut = repeated_passages.remove_repeated_passages(documents(spark, root).select("doc_id", "text"))
+    gone = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return cut.select(
+        "doc_id", "n_bytes", gone.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept_bytes", 256).alias("kept_sha256")
+    )
