@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import bpe, near_duplicates, quality_rules, repeated_passages, secrets, sharding, toxicity
+from touchline.llm import bpe, near_duplicates, packing, quality_rules, repeated_passages, secrets, sharding, toxicity
 from touchline.sources.workspace import checkpoint_root
 
 
@@ -78,3 +78,8 @@ def cut_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     return cut.select(
         "doc_id", "n_bytes", gone.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept_bytes", 256).alias("kept_sha256")
     )
+
+
+def pack_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document, tokenized and placed in sequences of 4096 tokens."""
+    return packing.pack(packing.cut_into_pieces(documents(spark, root), tokenizer_file()))
