@@ -8,7 +8,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import bpe, near_duplicates, packing, quality_rules, repeated_passages, secrets, sharding, toxicity
+from touchline.llm import (
+    bpe,
+    fingerprints,
+    near_duplicates,
+    packing,
+    quality_rules,
+    repeated_passages,
+    secrets,
+    sharding,
+    toxicity,
+)
 from touchline.sources.workspace import checkpoint_root
 
 
@@ -83,3 +93,8 @@ def cut_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def pack_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document, tokenized and placed in sequences of 4096 tokens."""
     return packing.pack(packing.cut_into_pieces(documents(spark, root), tokenizer_file()))
+
+
+def fingerprint_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprints of every document and its edited version, with their likeness."""
+    return fingerprints.fingerprint_versions(documents(spark, root))
