@@ -21,6 +21,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.llm.steps import stored
+
 FUNCTIONS = 64
 BAND = 4
 #: Odd factors of the hash functions.
@@ -87,14 +89,14 @@ def _sets(df: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
 
 def components(links: DataFrame) -> DataFrame:
     """The least id that every linked id can reach: columns id, label. ``links`` has a and b."""
-    both = links.select(F.col("a").alias("id"), F.col("b").alias("other")).union(links.select("b", "a")).checkpoint()
-    labels = both.groupBy("id").agg(F.least("id", F.min("other")).alias("label")).checkpoint()
+    both = stored(links.select(F.col("a").alias("id"), F.col("b").alias("other")).union(links.select("b", "a")))
+    labels = stored(both.groupBy("id").agg(F.least("id", F.min("other")).alias("label")))
     while True:
         near = both.join(labels.withColumnRenamed("id", "other"), "other").groupBy("id").agg(F.min("label").alias("near"))
         step = labels.join(near, "id").select("id", F.col("label").alias("was"), F.least("label", "near").alias("via"))
         # Follow the label's own label, so that long chains shorten by half each time.
         jump = labels.select(F.col("id").alias("via"), F.col("label").alias("far"))
-        new = step.join(jump, "via").select("id", "was", F.least("via", "far").alias("label")).checkpoint()
+        new = stored(step.join(jump, "via").select("id", "was", F.least("via", "far").alias("label")))
         labels = new.select("id", "label")
         if new.where("label < was").isEmpty():
             return labels
@@ -109,14 +111,14 @@ def near_duplicate_groups(df: DataFrame, id_col: str = "doc_id", text_col: str =
     component. Rows with equal ids and texts are copies of each other and get equal results.
     """
     docs = df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    profiles = _profiles(docs, words).checkpoint()
+    profiles = stored(_profiles(docs, words))
     # Equal sets are one node, named by its least id.
     nodes = profiles.where("digest is not null and id is not null").groupBy("digest").agg(F.min("id").alias("id"))
     # A band key that only one node has gathers nobody; these keys go before rows are joined to them.
     keyed = profiles.join(nodes, ["id", "digest"]).select("id", "digest", F.explode("bands").alias("bucket")).dropDuplicates(["id", "bucket"])
     shared = keyed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    members = keyed.join(shared, "bucket").select("bucket", "id", "digest").checkpoint()
-    sets = _sets(docs, members.select("id", "digest").distinct(), words).dropDuplicates(["id"]).checkpoint()
+    members = stored(keyed.join(shared, "bucket").select("bucket", "id", "digest"))
+    sets = stored(_sets(docs, members.select("id", "digest").distinct(), words).dropDuplicates(["id"]))
     members = members.select("bucket", "id")
     labels = members.select("id").distinct().withColumn("label", F.col("id"))
     links = None
@@ -124,10 +126,12 @@ def near_duplicate_groups(df: DataFrame, id_col: str = "doc_id", text_col: str =
         current = members.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
         part = F.pmod(F.xxhash64("id", F.lit(step)), F.lit(4**step))
         mixed = current.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("bucket")
-        open_members = current.join(mixed, "bucket").withColumn("part", part).checkpoint()
+        open_members = stored(current.join(mixed, "bucket").withColumn("part", part))
         if open_members.isEmpty():
             break
-        pivots = open_members.groupBy("bucket", "part").agg(F.min(F.struct("id", "label")).alias("p")).select("bucket", F.col("p.id").alias("pivot"), F.col("p.label").alias("pivot_label"))
+        # Drawn by a hash, pivots differ from band to band, so that one round holds a member against many of its group.
+        drawn = F.struct(F.xxhash64("id", "bucket").alias("draw"), "id", "label")
+        pivots = open_members.groupBy("bucket", "part").agg(F.min(drawn).alias("p")).select("bucket", F.col("p.id").alias("pivot"), F.col("p.label").alias("pivot_label"))
         pairs = (
             open_members.join(pivots, "bucket").where("label != pivot_label")
             .select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct()
@@ -136,10 +140,10 @@ def near_duplicate_groups(df: DataFrame, id_col: str = "doc_id", text_col: str =
         common = F.size(F.array_intersect("a_set", "b_set")).cast("long")
         union = F.size("a_set") + F.size("b_set") - common
         found = pairs.join(left, "a").join(right, "b").where(100 * common >= percent * union).select("a", "b")
-        links = (found if links is None else links.union(found)).checkpoint()
+        links = stored(found if links is None else links.union(found))
         labels = components(links)
         # A pivot has met every other group of its bucket.
-        members = open_members.select("bucket", "id").join(pivots.select("bucket", F.col("pivot").alias("id")), ["bucket", "id"], "left_anti").checkpoint()
+        members = stored(open_members.select("bucket", "id").join(pivots.select("bucket", F.col("pivot").alias("id")), ["bucket", "id"], "left_anti"))
     groups = nodes.join(labels, "id", "left").select("digest", F.coalesce("label", "id").alias("label"))
     group = F.when(F.col("id").isNotNull(), F.coalesce("label", "id"))
     return profiles.join(groups, "digest", "left").select(
