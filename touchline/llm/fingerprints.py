@@ -18,6 +18,8 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.llm.steps import stored
+
 PARTS = 3
 #: Cells in each part of the sketch that serves as a document's fingerprint.
 SMALL = 4
@@ -56,7 +58,8 @@ def differing_digests(pairs: DataFrame, keys: list[str], first: str, second: str
     ``pairs`` has the unique ``keys`` and two digest sets. Pairs without a difference are left out.
     The result has the keys, ``only_first`` and ``only_second``.
     """
-    result = None
+    # From here on, the rows of a document stay together: its cells need no further exchange.
+    result, pairs = None, pairs.repartition(keys[0])
     for attempt in count():
         size = F.greatest(F.lit(8), F.size(first) + F.size(second)).cast("double")
         cells = F.pow(F.lit(2.0), F.ceil(F.log2(size)) + 2 * attempt).cast("long")
@@ -70,9 +73,9 @@ def differing_digests(pairs: DataFrame, keys: list[str], first: str, second: str
         for turn in range(PASSES * PARTS):
             sketch = _peel(sketch, keys, turn % PARTS)
         part = F.col("part")
-        done = sketch.groupBy(*keys).agg(
+        done = stored(sketch.groupBy(*keys).agg(
             F.count(F.when(part == -1, 1)).alias("only_first"), F.count(F.when(part == -2, 1)).alias("only_second"), F.count(F.when(part >= 0, 1)).alias("stuck")
-        ).checkpoint()
+        ))
         result = done.where("stuck = 0").drop("stuck") if result is None else result.union(done.where("stuck = 0").drop("stuck"))
         stuck = done.where("stuck > 0").select(*keys)
         if stuck.isEmpty():
@@ -102,15 +105,15 @@ def _peel(sketch: DataFrame, keys: list[str], part: int) -> DataFrame:
     return _summed(sketch.select(*keys, "cells", F.explode(moved).alias("c")).select(*keys, "cells", "c.*"), keys)
 
 
-def following(ids: DataFrame, id_col: str) -> DataFrame:
-    """For each distinct id the next one in descending order; the first follows the last. Columns id and next."""
-    parts = ids.select(F.col(id_col).alias("id")).where("id is not null").distinct().repartitionByRange(F.desc("id")).withColumn("part", F.spark_partition_id()).checkpoint()
+def following(ids: DataFrame) -> DataFrame:
+    """Add ``next`` to distinct ids: the next one in descending order; the first follows the last."""
+    parts = stored(ids.repartitionByRange(F.desc("id")).withColumn("part", F.spark_partition_id()))
     inner = parts.withColumn("next", F.lead("id").over(Window.partitionBy("part").orderBy(F.desc("id"))))
     # One row for each partition: where the next one begins.
     heads = parts.groupBy("part").agg(F.max("id").alias("head"))
     order = Window.orderBy("part")
-    heads = heads.select("part", F.coalesce(F.lead("head").over(order), F.first("head").over(order)).alias("head"))
-    return inner.join(heads, "part").select("id", F.coalesce("next", "head").alias("next"))
+    heads = heads.select("part", F.coalesce(F.lead("head").over(order), F.min_by("head", "part").over(Window.partitionBy())).alias("head"))
+    return inner.join(heads, "part").withColumn("next", F.coalesce("next", "head")).drop("part", "head")
 
 
 def fingerprint_versions(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -122,20 +125,22 @@ def fingerprint_versions(df: DataFrame, id_col: str = "doc_id", text_col: str =
     text counts, and rows without an id are left out, as they have no place in the order.
     """
     docs = df.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    first = F.row_number().over(Window.partitionBy("id").orderBy(F.xxhash64("text")))
-    docs = docs.where("id is not null").withColumn("_n", first).where("_n = 1").drop("_n")
+    docs = docs.where("id is not null")
     half = F.floor(F.length("text") / 2).cast("int")
-    links = following(docs, "id")
-    lent = docs.join(links.select(F.col("next").alias("id"), F.col("id").alias("to")), "id").select(F.col("to").alias("id"), F.col("text").alias("next_text"))
-    edited = F.concat(F.expr("substring(text, 1, length(text) - half)"), F.expr("substring(next_text, 1, half)"))
-    versions = (
-        docs.withColumn("half", half).join(lent, "id").withColumn("edited", edited)
+    halves = docs.groupBy("id").agg(F.min(F.struct(F.xxhash64("text"), half.alias("half"))).alias("one")).select("id", "one.half")
+    links = following(halves).select(F.col("next").alias("id"), F.col("id").alias("to"), "half")
+    only = F.row_number().over(Window.partitionBy("id").orderBy(F.xxhash64("text")))
+    docs = docs.withColumn("_n", only).where("_n = 1").drop("_n")
+    # The next document lends the head of its text and its digests, not the whole text.
+    lent = docs.join(links, "id").select(F.col("to").alias("id"), "half", F.expr("substring(text, 1, half)").alias("head"), digests(F.col("text")).alias("following"))
+    edited = F.concat(F.expr("substring(text, 1, length(text) - half)"), "head")
+    versions = stored(
+        docs.join(lent, "id").withColumn("edited", edited)
         .select(
             "id", F.length("text").cast("long").alias("n_chars"), F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-            digests(F.col("text")).alias("own"), digests(F.col("edited")).alias("changed"), digests(F.col("next_text")).alias("following"),
+            digests(F.col("text")).alias("own"), digests(F.col("edited")).alias("changed"), "following",
         )
         .withColumn("fingerprint", fingerprint(F.col("own"))).withColumn("edited_fingerprint", fingerprint(F.col("changed")))
-        .checkpoint()
     )
     pairs = versions.select("id", "own", F.explode(F.array(
         F.struct(F.lit("edited").alias("pair"), F.col("changed").alias("other")), F.struct(F.lit("next").alias("pair"), F.col("following").alias("other"))

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.llm.steps import stored
+
 #: Bytes of the offset range of the lowest nodes, and how many nodes make one of the next level.
 RANGE = 1 << 16
 FAN = 16
@@ -42,10 +44,10 @@ def archive_records(pages: DataFrame, id_col: str = "page_id", url_col: str = "u
 
 def _leaves(records: DataFrame) -> DataFrame:
     """One hash for each record; records entered twice at one place count once."""
-    return records.select(
+    return stored(records.select(
         F.coalesce(F.col("file").cast("string"), F.lit("")).alias("file"), F.coalesce("offset", F.lit(0)).cast("long").alias("offset"),
         F.sha2(F.coalesce("record", F.lit("").cast("binary")), 256).alias("hash"), F.octet_length("record").cast("long").alias("length"),
-    ).distinct().checkpoint()
+    ).distinct())
 
 
 def _levels(leaves: DataFrame) -> list[DataFrame]:
@@ -74,7 +76,7 @@ def audit(replica: DataFrame, other: DataFrame) -> DataFrame:
             parent = F.lit(0).cast("long") if level == LEVELS - 1 else F.floor(F.col("at") / FAN)
             a, b = (x.withColumn("parent", parent).join(branches, ["file", "parent"], "left_semi").drop("parent") for x in (a, b))
         both = a.withColumnRenamed("hash", "a").join(b.withColumnRenamed("hash", "b"), ["file", "at"], "full")
-        branches = both.where(~F.col("a").eqNullSafe(F.col("b"))).select("file", F.col("at").alias("parent")).checkpoint()
+        branches = stored(both.where(~F.col("a").eqNullSafe(F.col("b"))).select("file", F.col("at").alias("parent")))
     inside = F.floor(F.col("offset") / RANGE)
     a, b = (
         x.withColumn("parent", inside).join(branches, ["file", "parent"], "left_semi")

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.bpe import encoder_of, share_tokenizer
+from touchline.llm.steps import stored
 
 BLOCK = 4096
 ISLANDS = 3
@@ -126,8 +127,8 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     Every row is placed once, also repeated ones. An empty table gives an empty result. Existing
     columns of these names are replaced.
     """
-    # The row number is fixed by the checkpoint, so all rounds see the same one.
-    rows = pieces.drop("sequence_id", "offset").withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    # The row number is fixed once it is stored, so all rounds see the same one.
+    rows = stored(pieces.drop("sequence_id", "offset").withColumn("_row", F.monotonically_increasing_id()))
     done = rows.where(F.col("length") >= capacity).select("_row", (-1 - F.col("_row")).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
     left = rows.where(F.col("length") < capacity).select("_row", F.col("length").cast("int").alias("length"))
     n = left.count()
@@ -136,7 +137,7 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
             break
         blocks = -(-n // BLOCK)
         dealt = left.withColumn("block", F.pmod(F.xxhash64("_row", F.lit(turn)), F.lit(blocks)))
-        placed = _pack_blocks(dealt, capacity, turn).checkpoint()
+        placed = stored(_pack_blocks(dealt, capacity, turn))
         again = placed.where(F.col("fill") < FULL * capacity)
         unfilled = again.count() if blocks > 1 else 0
         if unfilled > 0.7 * n:  # these sizes leave room in every bin; more rounds can't change that

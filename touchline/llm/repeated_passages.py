@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from touchline.llm.steps import stored
+
 GRAM = 256
 #: Bits of an identifier that are compared to choose anchors; the rest hold the position in the text.
 _COMPARED = ~np.uint64((1 << 28) - 1)
@@ -124,7 +126,7 @@ def remove_repeated_passages(df: DataFrame, id_col: str = "doc_id", text_col: st
                 yield pa.RecordBatch.from_arrays([b.column(0), *lists], ["_k", "anchor", "union"])
 
     anchors = (
-        texts.mapInArrow(stretches, "_k long, anchor array<long>, union array<long>").checkpoint()
+        texts.mapInArrow(stretches, "_k long, anchor array<long>, union array<long>")
         .select("_k", F.explode(F.arrays_zip("anchor", "union")).alias("s")).select("_k", "s.anchor", "s.union")
     )
     repeated = anchors.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
@@ -140,7 +142,7 @@ def remove_repeated_passages(df: DataFrame, id_col: str = "doc_id", text_col: st
         kinds.where(again).join(kinds.where(~again).select("anchor").distinct(), "anchor").groupBy(F.col("_donor").alias("_k"))
         .agg(F.collect_set("union").alias("lent"))
     )
-    lists = lists.join(donors, "_k", "left").checkpoint()
+    lists = stored(lists.join(donors, "_k", "left"))
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:

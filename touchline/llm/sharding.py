@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.llm.steps import stored
+
 #: Bits of a key that one round of probes settles: 1024 counts for each open splitter.
 PROBE_BITS = 10
 #: A splitter is near enough when it misses its target by this share of a shard's bytes.
@@ -105,15 +107,15 @@ def shard_by_bytes(df: DataFrame, size_col: str, group: Column, row_id: Column,
     Shards hold nearly equal sums of ``size_col``. Rows of equal ``group`` share a shard unless
     the group is too large for that. Null groups and ids count as values of their own. Repeated
     rows each get a slot. An empty table gives an empty result. Existing columns named shard or
-    slot are replaced. The rows are written to the checkpoint folder once, so that every
+    slot are replaced. The rows are stored once, so that every
     count and the final exchange see the same keys; give only the columns that are needed.
     """
-    keyed = df.drop("shard", "slot").select(
+    keyed = stored(df.drop("shard", "slot").select(
         F.struct("*").alias("row"),
         F.coalesce(F.col(size_col), F.lit(0)).cast("long").alias("size"),
         F.xxhash64(group).alias("g"),
         F.xxhash64(row_id).alias("r"),
-    ).checkpoint()
+    ))
     splitters = find_splitters(keyed.select("g", "r", "size"), shards)
     shard = F.lit(0)
     for g, r in splitters:
