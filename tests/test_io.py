@@ -103,7 +103,7 @@ def test_snapshot_bronze_twice(spark, sf0001, tmp_path):
 def copy_tables(src: str, dest) -> str:
     dest.mkdir()
     for f in BRONZE_TABLES + ("name_cache", "club_pages"):
-        shutil.copy(f"{src}/{f}.parquet", dest / f"{f}.parquet")
+        shutil.copyfile(f"{src}/{f}.parquet", dest / f"{f}.parquet")
     return str(dest)
 
 

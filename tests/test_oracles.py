@@ -7,8 +7,9 @@ import pytest
 
 from tests.compare import assert_matches_sql
 from tests.conftest import duck_for
-from touchline.operators import marts_sql, matchplay_sql, names_sql, quality_sql, refine_sql, reports_sql, stats_sql
+from touchline.operators import matchplay_sql, names_sql, quality_sql, refine_sql, reports_sql, stats_sql
 from touchline.plans import jobs
+from touchline.plans.layers import MODELS
 
 CASES = {
     "silver_cups": refine_sql.SILVER_CUPS_SQL,
@@ -30,12 +31,6 @@ CASES = {
     "merge_name_cache": names_sql.MERGE_NAME_CACHE_SQL,
     "clubs_nameless_both_sides": names_sql.CLUBS_NAMELESS_BOTH_SIDES_SQL,
     "name_repair_audit": names_sql.NAME_REPAIR_AUDIT_SQL,
-    "leaderboard": marts_sql.LEADERBOARD_SQL,
-    "matchday_numbers": marts_sql.MATCHDAY_NUMBERS_SQL,
-    "club_win_analysis": marts_sql.CLUB_WIN_ANALYSIS_SQL,
-    "goal_formation": marts_sql.GOAL_FORMATION_SQL,
-    "players_model": marts_sql.PLAYERS_MODEL_SQL,
-    "mart_player_transfer_analysis": marts_sql.MART_PLAYER_TRANSFER_ANALYSIS_SQL,
     "competition_summary": reports_sql.COMPETITION_SUMMARY_SQL,
     "manager_impact": reports_sql.MANAGER_IMPACT_SQL,
     "current_squad": reports_sql.CURRENT_SQUAD_SQL,
@@ -75,9 +70,16 @@ CASES = {
 }
 
 
+#: Statements that read the models, which have worked cases of their own.
+MODEL_READERS = {v for k, v in vars(reports_sql).items() if k.endswith("_SQL")} | {quality_sql.MODEL_NOT_NULL_TESTS_SQL}
+
+
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_job_matches_oracle(spark, request, folder, name):
     root = request.getfixturevalue(folder)
-    df = getattr(jobs, name)(spark, root)
-    assert_matches_sql(df, duck_for(root), CASES[name])
+    con = duck_for(root)
+    if CASES[name] in MODEL_READERS:
+        for model in MODELS:
+            con.register(model, getattr(jobs, model)(spark, root).toArrow())
+    assert_matches_sql(getattr(jobs, name)(spark, root), con, CASES[name])

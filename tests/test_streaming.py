@@ -9,11 +9,12 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_rows_equal
 from tests.conftest import duck_for
+from touchline.plans import jobs
 from touchline.sources.tables import read_source
 from touchline.streaming import jobs as streaming
-from touchline.streaming.jobs_sql import STREAM_LEADERBOARD_SQL, STREAM_LIVE_SCORES_SQL, VALUATION_UPSERT_SQL
+from touchline.streaming.jobs_sql import STREAM_LIVE_SCORES_SQL, VALUATION_UPSERT_SQL
 
 
 def split_table(src: str, table: str, dest: str, parts: int, seed: int = 7, repeat_first: bool = False) -> list[str]:
@@ -74,7 +75,7 @@ def test_stream_leaderboard_equals_batch(spark, request, tmp_path, folder):
         spark, src, "*.parquet", read_source(spark, root, "competitions"), read_source(spark, root, "name_cache"),
         read_source(spark, root, "club_pages"), str(tmp_path / "work"), files_per_batch=1,
     )
-    assert_matches_sql(out, duck_for(root), STREAM_LEADERBOARD_SQL)
+    assert_rows_equal(out.collect(), jobs.leaderboard(spark, root).collect())
 
 
 def test_stream_leaderboard_restart(spark, sf001, tmp_path):
@@ -88,7 +89,7 @@ def test_stream_leaderboard_restart(spark, sf001, tmp_path):
     streaming.stream_leaderboard(spark, str(src), "*.parquet", *args, files_per_batch=1).collect()
     os.link(names[3], src / os.path.basename(names[3]))
     out = streaming.stream_leaderboard(spark, str(src), "*.parquet", *args, files_per_batch=1)
-    assert_matches_sql(out, duck_for(sf001), STREAM_LEADERBOARD_SQL)
+    assert_rows_equal(out.collect(), jobs.leaderboard(spark, sf001).collect())
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])

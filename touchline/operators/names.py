@@ -16,8 +16,9 @@ from touchline.operators.refine import filter_competitions
 from touchline.schemas import ALLOWED_COMPETITIONS
 
 # The first <meta> tag whose property attribute is og:title, either attribute order,
-# either quote style.
-OG_TITLE_TAG = r"""<meta\b[^>]*?\sproperty\s*=\s*(["'])og:title\1[^>]*>"""
+# either quote style. Quoted values count as units, as they may hold a `>`.
+ATTRIBUTES = r"""(?:[^>"']|"[^"]*+"|'[^']*+')"""
+OG_TITLE_TAG = rf"""<meta\b{ATTRIBUTES}*?\sproperty\s*=\s*(["'])og:title\1{ATTRIBUTES}*+>"""
 # The content attribute of that tag, quoted with ' or ".
 CONTENT_ATTRIBUTE = r"""(?s)\scontent\s*=\s*(["'])(.*?)\1"""
 # Title suffix of the club profile pages.

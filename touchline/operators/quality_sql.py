@@ -1,13 +1,6 @@
 """DuckDB statements of the data-quality checks, over the source tables as views.
 Per-column statements are generated from the declared schemas."""
 
-from touchline.operators.marts_sql import (
-    CLUB_WIN_ANALYSIS_BODY,
-    GOAL_FORMATION_BODY,
-    LEADERBOARD_BODY,
-    MART_PLAYER_TRANSFER_ANALYSIS_BODY,
-    PLAYERS_MODEL_BODY,
-)
 from touchline.operators.quality import DOMAINS, NOT_NULL_RULES, REFERENCES
 from touchline.operators.refine_sql import SILVER_APPEARANCES_BODY
 from touchline.schemas import PRIMARY_KEYS, SOURCE_SCHEMAS, SOURCE_TABLES
@@ -89,11 +82,11 @@ REPEATED_ROWS_REPORT_SQL = "\nUNION ALL\n".join(
 )
 
 _MODEL_BODIES = {
-    "players_model": PLAYERS_MODEL_BODY,
-    "mart_player_transfer_analysis": MART_PLAYER_TRANSFER_ANALYSIS_BODY,
-    "goal_formation": GOAL_FORMATION_BODY,
-    "club_win_analysis": CLUB_WIN_ANALYSIS_BODY,
-    "leaderboard": LEADERBOARD_BODY,
+    "players_model": "SELECT * FROM players_model",
+    "mart_player_transfer_analysis": "SELECT * FROM mart_player_transfer_analysis",
+    "goal_formation": "SELECT * FROM goal_formation",
+    "club_win_analysis": "SELECT * FROM club_win_analysis",
+    "leaderboard": "SELECT * FROM leaderboard",
 }
 
 MODEL_NOT_NULL_TESTS_SQL = "\nUNION ALL\n".join(

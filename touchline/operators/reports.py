@@ -124,7 +124,7 @@ def standings_table(leaderboard: DataFrame, competition: str | None = None, seas
     """A competition season's standings as shown, stages ignored, by position (NULLs last)."""
     lb = _select(_select(leaderboard, "competition_name", competition), "season", season)
     return lb.select(*STANDINGS_TABLE_COLUMNS).orderBy(
-        "competition_name", "season", F.asc_nulls_last("position"), F.desc("points"), "club_name"
+        F.asc_nulls_last("position"), "competition_name", "season", F.desc("points"), "club_name"
     )
 
 
@@ -227,7 +227,7 @@ def player_transfer_history(transfer_mart: DataFrame, player: str | None = None)
     m = _select(transfer_mart, "player_name", player)
     return m.select(
         "player_name", "transfer_season", "from_club_name", "to_club_name", "transfer_market_value_in_eur"
-    ).orderBy(F.asc_nulls_last("player_name"), F.asc_nulls_last("transfer_season"))
+    ).orderBy(F.asc_nulls_last("transfer_season"), F.asc_nulls_last("player_name"))
 
 
 def selector_values(

@@ -1,23 +1,17 @@
 """DuckDB statements of the dashboard reports (all selectors left open), written
-independently of the DataFrame code over the source tables as views."""
+independently of the DataFrame code over the models as views under their names."""
 
-from touchline.operators.marts_sql import (
-    CLUB_WIN_ANALYSIS_BODY,
-    GOAL_FORMATION_BODY,
-    LEADERBOARD_BODY,
-    MART_PLAYER_TRANSFER_ANALYSIS_BODY,
-)
 
 COMPETITION_SUMMARY_SQL = f"""
 SELECT name, count(*)::BIGINT AS seasons, avg(total_goals)::DOUBLE AS avg_goals_per_season,
        avg(avg_attendance)::DOUBLE AS avg_attendance
-FROM ({GOAL_FORMATION_BODY}) WHERE season <> 2012 AND name IS NOT NULL GROUP BY name
+FROM goal_formation WHERE season <> 2012 AND name IS NOT NULL GROUP BY name
 """
 
 MANAGER_IMPACT_SQL = f"""
 SELECT club_name, manager_name, avg(win_rate) / 100.0 AS avg_win_rate, sum(wins)::BIGINT AS wins,
        sum(total_games)::BIGINT AS total_games, count(*)::BIGINT AS seasons_managed
-FROM ({CLUB_WIN_ANALYSIS_BODY})
+FROM club_win_analysis
 WHERE club_name IS NOT NULL AND manager_name IS NOT NULL
 GROUP BY club_name, manager_name
 """
@@ -27,7 +21,7 @@ SELECT current_club_name, player_name, player_id, position, date_of_birth, curre
 FROM (
   SELECT *, row_number() OVER (PARTITION BY current_club_name, player_name
                                ORDER BY current_market_value_in_eur DESC NULLS LAST, player_id ASC) AS rn
-  FROM ({MART_PLAYER_TRANSFER_ANALYSIS_BODY}) WHERE current_club_name IS NOT NULL
+  FROM mart_player_transfer_analysis WHERE current_club_name IS NOT NULL
 ) WHERE rn = 1
 """
 CURRENT_SQUAD_SQL = CURRENT_SQUAD_BODY
@@ -53,18 +47,18 @@ CLUB_LATEST_SEASON_SQL = f"""
 SELECT club_name, season, win_rate, manager_name FROM (
   SELECT *, row_number() OVER (PARTITION BY club_name
             ORDER BY season DESC, manager_name ASC NULLS LAST, club_id ASC) AS rn
-  FROM ({CLUB_WIN_ANALYSIS_BODY})
+  FROM club_win_analysis
 ) WHERE rn = 1
 """
 
 CLUB_PERFORMANCE_SQL = f"""
-SELECT club_id, club_name, season, manager_name, win_rate, total_games FROM ({CLUB_WIN_ANALYSIS_BODY})
+SELECT club_id, club_name, season, manager_name, win_rate, total_games FROM club_win_analysis
 """
 
 STANDINGS_TABLE_SQL = f"""
 SELECT competition_name, season, position, club_name, games_played, wins, draws, losses,
        goals_for, goals_against, goal_difference, points
-FROM ({LEADERBOARD_BODY})
+FROM leaderboard
 """
 
 TOP_TEAMS_SQL = f"""
@@ -73,14 +67,14 @@ FROM (
   SELECT *, (row_number() OVER (PARTITION BY competition_name, season
             ORDER BY points DESC, goal_difference DESC, goals_for DESC, stage ASC, club_id ASC,
                      club_name ASC NULLS LAST))::BIGINT AS rnk
-  FROM ({LEADERBOARD_BODY})
+  FROM leaderboard
 ) WHERE rnk <= 5
 """
 
 COMPETITION_SEASON_STATS_SQL = f"""
 SELECT name, season, total_goals, avg_attendance, best_formation,
        best_formation_win_rate / 100.0 AS best_formation_win_fraction
-FROM ({GOAL_FORMATION_BODY}) WHERE season <> 2012
+FROM goal_formation WHERE season <> 2012
 """
 
 FORMATION_TIMELINE_BODY = f"""
@@ -90,7 +84,7 @@ SELECT name, season, best_formation,
             WHEN best_formation LIKE '3-4%' OR best_formation LIKE '3-5%' THEN '3 at the back'
             ELSE best_formation END AS formation_family,
        best_formation_win_rate / 100.0 AS win_fraction, total_goals
-FROM ({GOAL_FORMATION_BODY}) WHERE season <> 2012
+FROM goal_formation WHERE season <> 2012
 """
 FORMATION_TIMELINE_SQL = FORMATION_TIMELINE_BODY
 
@@ -112,7 +106,7 @@ FROM (
                      min_transfer_value ASC NULLS LAST, max_transfer_value ASC NULLS LAST,
                      avg_transfer_value ASC NULLS LAST, first_transfer_season ASC NULLS LAST,
                      last_transfer_season ASC NULLS LAST) AS rn
-  FROM ({MART_PLAYER_TRANSFER_ANALYSIS_BODY})
+  FROM mart_player_transfer_analysis
 ) WHERE rn = 1
 """
 PLAYER_CARD_SQL = PLAYER_CARD_BODY
@@ -134,15 +128,15 @@ FROM ({PLAYER_CARD_BODY})
 
 PLAYER_TRANSFER_HISTORY_SQL = f"""
 SELECT player_name, transfer_season, from_club_name, to_club_name, transfer_market_value_in_eur
-FROM ({MART_PLAYER_TRANSFER_ANALYSIS_BODY})
+FROM mart_player_transfer_analysis
 """
 
 SELECTOR_VALUES_SQL = f"""
 SELECT DISTINCT * FROM (
-  SELECT 'competition' AS selector, NULL::VARCHAR AS scope, name AS value FROM ({GOAL_FORMATION_BODY})
-  UNION ALL SELECT 'standings_competition', NULL, competition_name FROM ({LEADERBOARD_BODY})
-  UNION ALL SELECT 'season', competition_name, season::VARCHAR FROM ({LEADERBOARD_BODY})
-  UNION ALL SELECT 'club', NULL, club_name FROM ({CLUB_WIN_ANALYSIS_BODY})
-  UNION ALL SELECT 'player', NULL, player_name FROM ({MART_PLAYER_TRANSFER_ANALYSIS_BODY})
+  SELECT 'competition' AS selector, NULL::VARCHAR AS scope, name AS value FROM goal_formation
+  UNION ALL SELECT 'standings_competition', NULL, competition_name FROM leaderboard
+  UNION ALL SELECT 'season', competition_name, season::VARCHAR FROM leaderboard
+  UNION ALL SELECT 'club', NULL, club_name FROM club_win_analysis
+  UNION ALL SELECT 'player', NULL, player_name FROM mart_player_transfer_analysis
 ) WHERE value IS NOT NULL
 """

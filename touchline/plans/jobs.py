@@ -1,5 +1,5 @@
 """Runnable jobs: each takes a SparkSession and the folder holding the source tables
-(`<folder>/<table>.parquet`) and returns the job's result DataFrame, lazily."""
+(`<folder>/<table>.parquet`) and returns the job's result. Jobs of the layers and models also store it in the lake."""
 
 from __future__ import annotations
 
@@ -14,67 +14,79 @@ from touchline.streaming import jobs as streaming
 from touchline.schemas import PRIMARY_KEYS, SOURCE_TABLES
 
 
+def lake_root(spark: SparkSession) -> str:
+    """The lake below the session's shared checkpoint folder."""
+    return f"{checkpoint_root(spark)}/touchline/lake"
+
+
+def stored(spark: SparkSession, df: DataFrame, layer: str, name: str) -> DataFrame:
+    """Write a new version of a lake table and return what was written."""
+    lake = Lake(spark, lake_root(spark))
+    lake.write(df, layer, name)
+    return lake.read(layer, name)
+
+
 # ------------------------------------------------------------------ layers
 
 
 def silver_cups(spark: SparkSession, root: str) -> DataFrame:
     """Allow-listed competitions, six descriptive columns."""
-    return Layers(spark, root).silver_cups()
+    return stored(spark, Layers(spark, root).silver_cups(), "silver", "silver_cups")
 
 
 def silver_players(spark: SparkSession, root: str) -> DataFrame:
     """Players with eleven profile columns and a hometown label."""
-    return Layers(spark, root).silver_players()
+    return stored(spark, Layers(spark, root).silver_players(), "silver", "silver_players")
 
 
 def silver_clubs(spark: SparkSession, root: str) -> DataFrame:
     """Clubs of allow-listed domestic competitions."""
-    return Layers(spark, root).silver_clubs()
+    return stored(spark, Layers(spark, root).silver_clubs(), "silver", "silver_clubs")
 
 
 def silver_games(spark: SparkSession, root: str) -> DataFrame:
     """Matches of allow-listed competitions."""
-    return Layers(spark, root).silver_games()
+    return stored(spark, Layers(spark, root).silver_games(), "silver", "silver_games")
 
 
 def silver_transfers(spark: SparkSession, root: str) -> DataFrame:
     """Transfers with the player's name and birth and citizenship details."""
-    return Layers(spark, root).silver_transfers()
+    return stored(spark, Layers(spark, root).silver_transfers(), "silver", "silver_transfers")
 
 
 def silver_appearances(spark: SparkSession, root: str) -> DataFrame:
     """Allow-listed appearances joined to their distinct line-up entries."""
-    return Layers(spark, root).silver_appearances()
+    return stored(spark, Layers(spark, root).silver_appearances(), "silver", "silver_appearances")
 
 
 def silver_club_names(spark: SparkSession, root: str) -> DataFrame:
     """Resolved names of the clubs that lack one in allow-listed matches."""
-    return Layers(spark, root).silver_club_names()
+    return stored(spark, Layers(spark, root).silver_club_names(), "silver", "silver_club_names")
 
 
 def gold_games(spark: SparkSession, root: str) -> DataFrame:
     """Silver matches with repaired club names and the competition name."""
-    return Layers(spark, root).gold_games()
+    return stored(spark, Layers(spark, root).gold_games(), "gold", "gold_games")
 
 
 def gold_clubs(spark: SparkSession, root: str) -> DataFrame:
     """Club profiles with their domestic competition's name."""
-    return Layers(spark, root).gold_clubs()
+    return stored(spark, Layers(spark, root).gold_clubs(), "gold", "gold_clubs")
 
 
 def gold_transfer(spark: SparkSession, root: str) -> DataFrame:
     """Publishable transfers."""
-    return Layers(spark, root).gold_transfer()
+    return stored(spark, Layers(spark, root).gold_transfer(), "gold", "gold_transfer")
 
 
 def gold_players(spark: SparkSession, root: str) -> DataFrame:
     """Publishable players."""
-    return Layers(spark, root).gold_players()
+    return stored(spark, Layers(spark, root).gold_players(), "gold", "gold_players")
 
 
 def gold_appearances(spark: SparkSession, root: str) -> DataFrame:
     """Publishable appearances."""
-    return Layers(spark, root).gold_appearances()
+    return stored(spark, Layers(spark, root).gold_appearances(), "gold", "gold_appearances")
 
 
 # ------------------------------------------------------------------ models
@@ -82,27 +94,27 @@ def gold_appearances(spark: SparkSession, root: str) -> DataFrame:
 
 def leaderboard(spark: SparkSession, root: str) -> DataFrame:
     """Standings per season, competition, stage and club, seasons 2021-2024."""
-    return Layers(spark, root).leaderboard()
+    return stored(spark, Layers(spark, root).leaderboard(), "model", "leaderboard")
 
 
 def club_win_analysis(spark: SparkSession, root: str) -> DataFrame:
     """Season win records of the tracked clubs, one row per manager."""
-    return Layers(spark, root).club_win_analysis()
+    return stored(spark, Layers(spark, root).club_win_analysis(), "model", "club_win_analysis")
 
 
 def goal_formation(spark: SparkSession, root: str) -> DataFrame:
     """Goals, attendance and best formation per season and competition."""
-    return Layers(spark, root).goal_formation()
+    return stored(spark, Layers(spark, root).goal_formation(), "model", "goal_formation")
 
 
 def players_model(spark: SparkSession, root: str) -> DataFrame:
     """Transfers with player profile, order and neighbouring values."""
-    return Layers(spark, root).players_model()
+    return stored(spark, Layers(spark, root).players_model(), "model", "players_model")
 
 
 def mart_player_transfer_analysis(spark: SparkSession, root: str) -> DataFrame:
     """Transfers with career metrics and value change."""
-    return Layers(spark, root).mart_player_transfer_analysis()
+    return stored(spark, Layers(spark, root).mart_player_transfer_analysis(), "model", "mart_player_transfer_analysis")
 
 
 def matchday_numbers(spark: SparkSession, root: str) -> DataFrame:
@@ -131,7 +143,8 @@ def uncached_club_ids(spark: SparkSession, root: str, base_url: str = PAGE_BASE_
 def merge_name_cache(spark: SparkSession, root: str) -> DataFrame:
     """The cache with the names extracted from all pages added; cached names win."""
     lay = Layers(spark, root)
-    return names.merge_name_cache(lay.source("name_cache"), names.extract_club_names(lay.source("club_pages")))
+    merged = names.merge_name_cache(lay.source("name_cache"), names.extract_club_names(lay.source("club_pages")))
+    return stored(spark, merged, "cache", "name_cache")
 
 
 def clubs_nameless_both_sides(spark: SparkSession, root: str) -> DataFrame:
@@ -414,11 +427,6 @@ def market_value_model(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ lake and warehouse
 
 
-def lake_root(spark: SparkSession) -> str:
-    """The lake below the session's shared checkpoint folder."""
-    return f"{checkpoint_root(spark)}/touchline/lake"
-
-
 def snapshot_bronze(spark: SparkSession, root: str) -> DataFrame:
     """Snapshot the eight refresh sources into new bronze table versions."""
     return refresh.snapshot_bronze(spark, root, Lake(spark, lake_root(spark)))
@@ -451,11 +459,18 @@ def season_partitions(spark: SparkSession, root: str, season: int = 2024) -> Dat
 # ------------------------------------------------------------------ streaming
 
 
+def streamed_files(spark: SparkSession, root: str, table: str) -> tuple[str, str]:
+    """The folder and file names to stream a table from, stored as one file or as a folder of parts."""
+    name = f"{table}.parquet"
+    single = spark.read.format("binaryFile").option("pathGlobFilter", name).load(root).select("path")
+    return (f"{root}/{name}", "*") if single.isEmpty() else (root, name)
+
+
 def stream_live_scores(spark: SparkSession, root: str) -> DataFrame:
     """Running scores per match and club from the match-event stream."""
     lay = Layers(spark, root)
     work = new_run_folder(spark, "stream_live_scores")
-    return streaming.stream_live_scores(spark, root, "game_events.parquet", lay.source("games"), work)
+    return streaming.stream_live_scores(spark, *streamed_files(spark, root, "game_events"), lay.source("games"), work)
 
 
 def stream_leaderboard(spark: SparkSession, root: str) -> DataFrame:
@@ -463,7 +478,7 @@ def stream_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     lay = Layers(spark, root)
     work = new_run_folder(spark, "stream_leaderboard")
     return streaming.stream_leaderboard(
-        spark, root, "games.parquet", lay.source("competitions"), lay.source("name_cache"),
+        spark, *streamed_files(spark, root, "games"), lay.source("competitions"), lay.source("name_cache"),
         lay.source("club_pages"), work,
     )
 
@@ -471,4 +486,4 @@ def stream_leaderboard(spark: SparkSession, root: str) -> DataFrame:
 def valuation_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Current valuation per player, merged from the valuation stream."""
     work = new_run_folder(spark, "valuation_upsert")
-    return streaming.valuation_upsert(spark, root, "player_valuations.parquet", work)
+    return streaming.valuation_upsert(spark, *streamed_files(spark, root, "player_valuations"), work)

@@ -80,5 +80,5 @@ def season_partitions(
     schema = gold_games.schema
     gold_games.write.mode("errorifexists").partitionBy("season").parquet(folder)
     replacement = gold_games.filter((F.col("season") == season) & F.col("home_club_goals").isNotNull())
-    write_partition(replacement, folder, "season")
+    write_partition(replacement, folder, "season", season)
     return read_partitions(spark, folder, schema)

@@ -90,10 +90,10 @@ def read_layer(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.parquet(path)
 
 
-def write_partition(df: DataFrame, path: str, key: str) -> None:
-    """Write `df` split by `key`, replacing only the slices whose key values it holds
-    and leaving every other slice as it was (dynamic partition overwrite)."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(key).parquet(path)
+def write_partition(df: DataFrame, path: str, key: str, value) -> None:
+    """Replace the slice `key = value` of a partitioned table by `df`, also when that is
+    empty, and leave every other slice as it was."""
+    df.drop(key).write.mode("overwrite").parquet(f"{path}/{key}={value}")
 
 
 def read_partitions(spark: SparkSession, path: str, schema, key: str | None = None, value=None) -> DataFrame:

@@ -1,7 +1,6 @@
 """DuckDB statements of what the streaming jobs hold once the whole input has
 arrived, over the source tables as views."""
 
-from touchline.operators.marts_sql import LEADERBOARD_BODY
 
 STREAM_LIVE_SCORES_SQL = """
 WITH ev AS (SELECT DISTINCT ON (game_event_id) * FROM game_events),
@@ -20,8 +19,6 @@ SELECT c.game_id, c.club_id, coalesce(sc.goals, 0) AS goals, coalesce(sc.cards,
 FROM clubs c LEFT JOIN sc ON sc.game_id = c.game_id AND sc.club_id = c.club_id
 """
 
-STREAM_LEADERBOARD_SQL = LEADERBOARD_BODY
-
 VALUATION_UPSERT_SQL = """
 SELECT player_id, date, market_value_in_eur, current_club_id, player_club_domestic_competition_id, valuations
 FROM (
