@@ -114,24 +114,47 @@ def test_fingerprints_tell_versions_apart(docs, empty):
     assert fingerprints.fingerprint_versions(empty).count() == 0
 
 
-def test_near_duplicates_equal_all_pairs(docs, empty):
-    def shingles(text, n=4):
+def shingle_sets(texts, n=4):
+    found = []
+    for text in texts:
         words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
-        return {tuple(words[i : i + n]) for i in range(max(1, len(words) - n + 1))} if words else set()
-
-    sets = [shingles(t) for t in TEXTS]
-    label = list(range(len(TEXTS)))
-    for _ in TEXTS:
-        for a, x in enumerate(sets):
-            for b, y in enumerate(sets):
-                if x and y and 100 * len(x & y) >= 80 * len(x | y):
-                    label[a] = min(label[a], label[b])
+        found.append({tuple(words[i : i + n]) for i in range(max(1, len(words) - n + 1))} if words else set())
+    return found
+
+
+def least_linked(sets):
+    """The least index that links lead to, by comparing all pairs."""
+    label = list(range(len(sets)))
+    links = [(a, b) for a, x in enumerate(sets) for b, y in enumerate(sets[:a]) if x and y and 100 * len(x & y) >= 80 * len(x | y)]
+    while any(label[a] != label[b] for a, b in links):
+        for a, b in links:
+            label[a] = label[b] = min(label[a], label[b])
+    return label
+
+
+def test_near_duplicates_equal_all_pairs(docs, empty):
+    sets = shingle_sets(TEXTS)
     found = by_id(near_duplicates.near_duplicate_groups(docs, words=4))
-    assert [found[i]["component_id"] for i in range(len(TEXTS))] == label
+    assert [found[i]["component_id"] for i in range(len(TEXTS))] == least_linked(sets)
     assert [found[i]["n_shingles"] for i in range(len(TEXTS))] == [len(s) for s in sets]
     assert near_duplicates.near_duplicate_groups(empty).count() == 0
 
 
+def test_near_duplicates_around_the_threshold(spark):
+    """Copies with many or few changed words, some cut short: some are linked only by way of others, some not at all."""
+    draw = random.Random(11)
+    base, texts = prose(150).split(), []
+    for _ in range(400):
+        rate = draw.uniform(0, 0.08)
+        words = [draw.choice(WORDS[:3]) if draw.random() < rate else w for w in base]
+        texts.append(" ".join(words[: draw.randint(110, 150)]))
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = by_id(near_duplicates.near_duplicate_groups(table, words=4))
+    expected = least_linked(shingle_sets(texts))
+    assert len(set(expected)) > 10
+    assert [found[i]["component_id"] for i in range(len(texts))] == expected
+
+
 def test_components_follow_long_chains(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101)], "a long, b long")
     found = {r["id"]: r["label"] for r in near_duplicates.components(chain).collect()}

@@ -5,9 +5,10 @@ of its word shingles. Each hash function gives two signature values, the least a
 hash of the set, so 64 functions fill 128 values. Bands of four values gather candidates. Links are
 then confirmed on the full sets.
 
-Within a candidate bucket not all pairs are compared. Members are held against a pivot, and only
-buckets that still span several groups go on, with more pivots. So a bucket of mutual copies costs
-one comparison for each member, and no link that could join two groups is left out.
+Within a candidate bucket not all pairs are compared. Members are held against a pivot, so a bucket of
+mutual copies costs one comparison for each member. Documents of buckets that still span several
+groups are then gathered by their rarest shingles, where a bound on the common part rules out most
+pairs, and are held against more and more pivots until no link that could join two groups is left out.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.llm.steps import stored
@@ -102,6 +103,34 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
+def _open(members: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+    """Members, with their labels, of the buckets that hold several groups.
+
+    ``room`` is the most shingles a member can share with others of its bucket. That bounds the size of a partner,
+    and members for whom no partner in the bucket has a fitting size are left out.
+    """
+    reach = (100 + percent) * F.col("room") - percent * F.col("size")
+    current = members.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
+    several = current.groupBy("bucket").agg(
+        F.min("label").alias("low"), F.max("label").alias("high"), F.min("size").alias("least_size"), F.max(reach).alias("most_reach")
+    ).where("low < high")
+    fits = (reach >= percent * F.col("least_size")) & (percent * F.col("size") <= F.col("most_reach"))
+    return current.join(several, "bucket").where(fits).select(*members.columns, "label")
+
+
+def _rare_shingles(sets: DataFrame, wanted: DataFrame, percent: int) -> DataFrame:
+    """Each wanted document in the buckets of its rarest shingles.
+
+    All documents order their shingles alike, the rarest first. If two are linked, the first shingle that they share
+    comes early enough in both that what follows can still make up the common part.
+    """
+    each = stored(sets.join(wanted, "id").select("id", "size", F.explode("hashes").alias("bucket")))
+    found_in = each.groupBy("bucket").agg(F.count("*").alias("documents"))
+    order = Window.partitionBy("id").orderBy("documents", "bucket")
+    placed = each.join(found_in, "bucket").withColumn("room", F.col("size") + 1 - F.row_number().over(order))
+    return placed.where((100 * F.col("room") >= percent * F.col("size")) & (F.col("documents") > 1)).select("bucket", "id", "size", "room")
+
+
 def near_duplicate_groups(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
     """Every row's id, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -118,23 +147,23 @@ def near_duplicate_groups(df: DataFrame, id_col: str = "doc_id", text_col: str =
     keyed = profiles.join(nodes, ["id", "digest"]).select("id", "digest", F.explode("bands").alias("bucket")).dropDuplicates(["id", "bucket"])
     shared = keyed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     members = stored(keyed.join(shared, "bucket").select("bucket", "id", "digest"))
-    sets = stored(_sets(docs, members.select("id", "digest").distinct(), words).dropDuplicates(["id"]))
-    members = members.select("bucket", "id")
-    labels = members.select("id").distinct().withColumn("label", F.col("id"))
-    links = None
+    sets = stored(_sets(docs, members.select("id", "digest").distinct(), words).dropDuplicates(["id"]).withColumn("size", F.size("hashes").cast("long")))
+    members = members.join(sets.select("id", "size"), "id").select("bucket", "id", "size", F.col("size").alias("room"))
+    labels, links = sets.select("id", F.col("id").alias("label")), None
     for step in count():
-        current = members.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
-        part = F.pmod(F.xxhash64("id", F.lit(step)), F.lit(4**step))
-        mixed = current.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("bucket")
-        open_members = stored(current.join(mixed, "bucket").withColumn("part", part))
+        open_members = stored(_open(members, labels, percent))
+        if step == 1:
+            open_members = stored(_open(stored(_rare_shingles(sets, open_members.select("id").distinct(), percent)), labels, percent))
         if open_members.isEmpty():
             break
-        # Drawn by a hash, pivots differ from band to band, so that one round holds a member against many of its group.
-        drawn = F.struct(F.xxhash64("id", "bucket").alias("draw"), "id", "label")
-        pivots = open_members.groupBy("bucket", "part").agg(F.min(drawn).alias("p")).select("bucket", F.col("p.id").alias("pivot"), F.col("p.label").alias("pivot_label"))
+        # Drawn by a hash, pivots differ from bucket to bucket, so that one round holds a member against many of its group.
+        part = F.pmod(F.xxhash64("id", F.lit(step)), F.lit(16 ** max(0, step - 1))).alias("part")
+        drawn = F.struct(F.xxhash64("id", "bucket").alias("draw"), *(F.col(c).alias(f"pivot_{c}") for c in ("id", "label", "size", "room")))
+        pivots = open_members.groupBy("bucket", part).agg(F.min(drawn).alias("p")).select("bucket", "p.*").drop("draw")
+        fits = (100 + percent) * F.least("room", "pivot_room") >= percent * (F.col("size") + F.col("pivot_size"))
         pairs = (
-            open_members.join(pivots, "bucket").where("label != pivot_label")
-            .select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct()
+            open_members.join(pivots, (open_members["bucket"] == pivots["bucket"]) & (F.col("label") != F.col("pivot_label")) & fits)
+            .select(F.least("id", "pivot_id").alias("a"), F.greatest("id", "pivot_id").alias("b")).distinct()
         )
         left, right = (sets.select(F.col("id").alias(k), F.col("hashes").alias(f"{k}_set")) for k in "ab")
         common = F.size(F.array_intersect("a_set", "b_set")).cast("long")
@@ -143,7 +172,7 @@ def near_duplicate_groups(df: DataFrame, id_col: str = "doc_id", text_col: str =
         links = stored(found if links is None else links.union(found))
         labels = components(links)
         # A pivot has met every other group of its bucket.
-        members = stored(open_members.select("bucket", "id").join(pivots.select("bucket", F.col("pivot").alias("id")), ["bucket", "id"], "left_anti"))
+        members = open_members.drop("label").join(pivots.select("bucket", F.col("pivot_id").alias("id")), ["bucket", "id"], "left_anti")
     groups = nodes.join(labels, "id", "left").select("digest", F.coalesce("label", "id").alias("label"))
     group = F.when(F.col("id").isNotNull(), F.coalesce("label", "id"))
     return profiles.join(groups, "digest", "left").select(
