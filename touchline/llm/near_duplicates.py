@@ -149,7 +149,7 @@ def near_duplicate_groups(df: DataFrame, id_col: str = "doc_id", text_col: str =
     members = stored(keyed.join(shared, "bucket").select("bucket", "id", "digest"))
     sets = stored(_sets(docs, members.select("id", "digest").distinct(), words).dropDuplicates(["id"]).withColumn("size", F.size("hashes").cast("long")))
     members = members.join(sets.select("id", "size"), "id").select("bucket", "id", "size", F.col("size").alias("room"))
-    labels, links = sets.select("id", F.col("id").alias("label")), None
+    labels = sets.select("id", F.col("id").alias("label"))
     for step in count():
         open_members = stored(_open(members, labels, percent))
         if step == 1:
@@ -168,9 +168,12 @@ def near_duplicate_groups(df: DataFrame, id_col: str = "doc_id", text_col: str =
         left, right = (sets.select(F.col("id").alias(k), F.col("hashes").alias(f"{k}_set")) for k in "ab")
         common = F.size(F.array_intersect("a_set", "b_set")).cast("long")
         union = F.size("a_set") + F.size("b_set") - common
-        found = pairs.join(left, "a").join(right, "b").where(100 * common >= percent * union).select("a", "b")
-        links = stored(found if links is None else links.union(found))
-        labels = components(links)
+        links = stored(pairs.join(left, "a").join(right, "b").where(100 * common >= percent * union).select("a", "b"))
+        # Links join whole groups, so only the labels of their ends go on.
+        a_label, b_label = (labels.select(F.col("id").alias(k), F.col("label").alias(f"{k}_label")) for k in "ab")
+        ends = links.join(a_label, "a").join(b_label, "b").select(F.col("a_label").alias("a"), F.col("b_label").alias("b")).distinct()
+        merged = components(ends).select(F.col("id").alias("label"), F.col("label").alias("low"))
+        labels = stored(labels.join(merged, "label", "left").select("id", F.coalesce("low", "label").alias("label")))
         # A pivot has met every other group of its bucket.
         members = open_members.drop("label").join(pivots.select("bucket", F.col("pivot_id").alias("id")), ["bucket", "id"], "left_anti")
     groups = nodes.join(labels, "id", "left").select("digest", F.coalesce("label", "id").alias("label"))
