@@ -138,36 +138,27 @@ def club_round_record(records: DataFrame) -> DataFrame:
     return paired.selectExpr(*ROUND_KEYS, "coalesce(h.name, a.name) AS club_name", *totals)
 
 
-def competition_format_of(round_: str, window: Window | None = None) -> Column:
+def competition_format_of(round_: str) -> Column:
     """`league` with over 20 distinct rounds whose largest round text ends in
     `. Matchday`; else `tournament` when a round starts with `Group`; else `cup`.
-    Round texts compare as plain text. An aggregate, or a window aggregate over `window`."""
+    Round texts compare as plain text. An aggregate."""
     r = F.col(round_)
-    if window is None:
-        rounds, largest, any_group = F.count_distinct(r), F.max(r), F.bool_or(r.startswith("Group"))
-    else:
-        rounds = F.size(F.collect_set(r).over(window))
-        largest = F.max(r).over(window)
-        any_group = F.bool_or(r.startswith("Group")).over(window)
     return (
-        F.when((rounds > 20) & largest.endswith(". Matchday"), F.lit("league"))
-        .when(any_group, F.lit("tournament"))
+        F.when((F.count_distinct(r) > 20) & F.max(r).endswith(". Matchday"), F.lit("league"))
+        .when(F.bool_or(r.startswith("Group")), F.lit("tournament"))
         .otherwise(F.lit("cup"))
     )
 
 
-def standings_from_records(records: DataFrame) -> DataFrame:
+def standings_from_records(records: DataFrame, formats: DataFrame) -> DataFrame:
     """The standings from per-round side records. Shared by the batch model and the
     streaming standings, which keep these records as running aggregates.
 
-    The paired round records are shuffled once on (season, competition). The format
-    is a window aggregate over that partition, and the stage totals and the ranking
-    group by finer keys of the same partition, so neither needs another shuffle or a
-    second pass over the matches.
+    `formats` has one row per competition season (see `competition_format`). The stage
+    totals are summed on the map side first, and the ranking sees one row per club and
+    stage, so no task receives all round records of a competition season.
     """
-    rounds = club_round_record(records)
-    competition_season = Window.partitionBy("season", "competition_name")
-    rounds = rounds.withColumn("format", competition_format_of("round", competition_season))
+    rounds = club_round_record(records).join(formats, ["season", "competition_name"])
     rounds = rounds.withColumn("stage", stage("round", "format"))
     out = standings_position(standings_totals(rounds))
     return out.select(*[F.col(c).cast("bigint") if c in _BIGINTS else F.col(c) for c in LEADERBOARD_COLUMNS])
@@ -241,7 +232,8 @@ def leaderboard(
     records of both sides are summed per stage and ranked. All shuffles happen after
     per-round aggregation, so their size is bounded by clubs x rounds, not matches.
     """
-    return standings_from_records(side_round_records(standings_input(gold_games_df, first, last)))
+    games = standings_input(gold_games_df, first, last)
+    return standings_from_records(side_round_records(games), competition_format(games))
 
 
 _BIGINTS = {
@@ -283,9 +275,10 @@ def club_win_analysis(gold_games_df: DataFrame, club_ids=TRACKED_CLUBS) -> DataF
     season, and a NULL manager is a manager value. Sides without a club name give no
     row.
     """
-    sides = match_sides(gold_games_df, "season").filter(
-        F.col("club_id").isin(list(club_ids)) & F.col("club_name").isNotNull()
-    )
+    clubs = list(club_ids)
+    # Stated on the match columns first, so that the filter reaches the scan.
+    games = gold_games_df.filter(F.col("home_club_id").isin(clubs) | F.col("away_club_id").isin(clubs))
+    sides = match_sides(games, "season").filter(F.col("club_id").isin(clubs) & F.col("club_name").isNotNull())
     win = F.when(F.col("goals_for") > F.col("goals_against"), 1).otherwise(0)
     per_manager = sides.groupBy("club_id", "club_name", "season", "manager_name").agg(
         F.sum(win).alias("_w"), F.count(F.lit(1)).alias("_g")
@@ -472,16 +465,17 @@ def transfer_metrics(history: DataFrame) -> DataFrame:
     )
 
 
-def mart_player_transfer_analysis(players_model_df: DataFrame) -> DataFrame:
+def mart_player_transfer_analysis(players_model_df: DataFrame, gold_transfer_df: DataFrame | None = None) -> DataFrame:
     """Each players_model row with the player's career metrics and the value change
     from the previous transfer.
 
     Metrics are grouped by player id and name but joined on the id alone, so a player
-    with two spellings shows each transfer once per spelling.
+    with two spellings shows each transfer once per spelling. Given the transfers, the
+    metrics come from them alone and the model's joins and windows are not repeated.
     """
     from touchline.functions.expressions import value_change, value_change_percentage
 
-    metrics = transfer_metrics(players_model_df).drop("player_name")
+    metrics = transfer_metrics(players_model_df if gold_transfer_df is None else gold_transfer_df).drop("player_name")
     v, prev = F.col("transfer_market_value_in_eur"), F.col("previous_transfer_value")
     return players_model_df.join(metrics, "player_id", "left").select(
         *PLAYERS_MODEL_COLUMNS,

@@ -105,7 +105,7 @@ class Layers:
     def mart_player_transfer_analysis(self) -> DataFrame:
         return self._memo(
             "mart_player_transfer_analysis",
-            lambda: marts.mart_player_transfer_analysis(self.players_model()),
+            lambda: marts.mart_player_transfer_analysis(self.players_model(), self.gold_transfer()),
         )
 
 

@@ -133,7 +133,7 @@ def round_record_updates(matches: DataFrame, first: int, last: int) -> DataFrame
 
 def standings_from_log(records: DataFrame) -> DataFrame:
     """The standings from the current round records of both sides."""
-    return marts.standings_from_records(records)
+    return marts.standings_from_records(records, marts.competition_format(records.withColumnRenamed("competition_name", "name")))
 
 
 def stream_leaderboard(
