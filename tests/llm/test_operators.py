@@ -171,6 +171,17 @@ def test_toxicity_learns_from_labels(spark):
     assert odd[0]["score"] == odd[1]["score"] and 0 <= odd[0]["score"] <= 1
 
 
+def test_toxic_words_of_a_rare_language_are_learned(spark):
+    # Made-up insults: one in a frequent language, one in a rare one, and one in copies of a single text.
+    texts = [(f"{prose(60)} grumbal", 1) if i % 4 == 0 else (prose(60), 0) for i in range(800)]
+    texts += [("zorvik bel dura", 1) if i % 4 == 0 else ("bel dura", 0) for i in range(60)]
+    texts = [(f"{t} {prose(20)}", label) for t, label in texts]
+    copied = f"{prose(200)} plinker"
+    texts += [(f"{copied} {w}", 1) for w in WORDS[:15]]
+    sample = spark.createDataFrame([(t, label, i) for i, (t, label) in enumerate(texts)], "text string, label int, place long")
+    assert sorted(toxicity.learn_lexicon(sample)) == ["grumbal", "zorvik"]
+
+
 def test_quality_counts_and_verdict(spark):
     good = [(i, ". ".join(prose(12).capitalize() for _ in range(8)), 1) for i in range(300)]
     bad = [(300 + i, "###$$ ".join(prose(90).upper().split()), 0) for i in range(100)]

@@ -18,12 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from touchline.llm import boosting
+from touchline.llm import boosting, near_duplicates
+from touchline.llm.steps import stored
 
 #: Labelled rows that a model is fitted on at most, drawn by a hash of the id.
 FIT_ROWS = 20_000
-#: Learned words in a lexicon at most.
-LEXICON_WORDS = 200
+#: A word is learned if chance alone would put it into so many toxic texts with at most this probability.
+CHANCE = 1e-4
 #: Common insults, which every lexicon holds beside the words learned from the labels.
 INSULTS = (
     "idiot moron stupid dumb loser scum trash pathetic worthless disgusting clown imbecile fool jerk creep garbage filth coward "
@@ -41,21 +42,29 @@ LETTER = rb"[a-z\x80-\xff]"
 SECOND_PERSON = re.compile(rb"(?<!" + LETTER + rb")(?:you|your|yours|yourself|du|dich|dir|dein|deine|ihr|euch|sie|tu|te|toi|vous|votre|vos|usted|ustedes|vosotros|tus?)(?!" + LETTER + rb")")
 #: Digits and signs that stand for letters in disguised spelling.
 PLAIN = bytes.maketrans(b"013457@$", b"oieastas")
+#: Everything but letters becomes a space, so that words stand between spaces at their old places.
+SPACED = bytes(c if 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
 DISGUISED = re.compile(rb"[a-z][0-9*@$!]{1,3}[a-z]")
 
 
 @dataclass
 class ToxicityModel:
-    lexicon: re.Pattern[bytes] | None
-    words: list[bytes]
+    lexicon: frozenset[bytes]
     forest: boosting.Forest
 
 
-def lexicon_pattern(words: list[bytes]) -> re.Pattern[bytes] | None:
-    return re.compile(rb"(?<!" + LETTER + rb")(?:" + b"|".join(map(re.escape, words)) + rb")(?!" + LETTER + rb")") if words else None
+def lexicon_places(spaced: bytes, lexicon: frozenset[bytes]) -> list[tuple[int, bytes]]:
+    """Where words of the lexicon stand in a text that holds letters and spaces only."""
+    padded, places = b" " + spaced + b" ", []
+    for word in lexicon.intersection(spaced.split()):
+        at = padded.find(b" " + word + b" ")
+        while at >= 0:
+            places.append((at, word))
+            at = padded.find(b" " + word + b" ", at + len(word) + 1)
+    return places
 
 
-def features(text: str, words: list[bytes], lexicon: re.Pattern[bytes] | None) -> list[float]:
+def features(text: str, lexicon: frozenset[bytes]) -> list[float]:
     """The dense features of one text."""
     raw = text.encode("utf-8", "surrogatepass")
     low = raw.lower()
@@ -63,35 +72,38 @@ def features(text: str, words: list[bytes], lexicon: re.Pattern[bytes] | None) -
     seen = np.bincount(np.frombuffer(raw, np.uint8), minlength=256)
     letters = int(seen[65:91].sum() + seen[97:123].sum() + seen[128:].sum())
     n = 1 + int(seen[[9, 10, 32]].sum())
-    hits = [m for m in lexicon.finditer(low)] if lexicon and any(w in low for w in words) else []
-    hidden = len(lexicon.findall(plain)) - len(hits) if lexicon and plain != low and any(w in plain for w in words) else 0
-    near = sum(bool(SECOND_PERSON.search(low, max(0, m.start() - NEAR), m.end() + NEAR)) for m in hits)
+    hits = lexicon_places(low.translate(SPACED), lexicon)
+    hidden = len(lexicon_places(plain.translate(SPACED), lexicon)) - len(hits) if plain != low else 0
+    near = sum(bool(SECOND_PERSON.search(low, max(0, at - NEAR), at + len(word) + NEAR)) for at, word in hits)
     return [
-        1000 * len(hits) / n, float(min(len(hits), 20)), float(len({m[0] for m in hits})), float(max(0, hidden)), near / max(1, len(hits)),
+        1000 * len(hits) / n, float(min(len(hits), 20)), float(len({word for _, word in hits})), float(max(0, hidden)), near / max(1, len(hits)),
         int(seen[65:91].sum()) / max(1, letters), int(seen[33] + seen[63]) / n, int(seen[33:48].sum() + seen[58:65].sum()) / n,
         len(DISGUISED.findall(low)) / n, math.log(n),
     ]
 
 
 def learn_lexicon(sample: DataFrame) -> list[str]:
-    """The words that tell toxic training texts from others best.
+    """The words that mark toxic training texts.
 
-    A word's weight is the likelihood ratio of its document counts in both classes. Words well
-    below the best one are left out: they mark single texts and their copies, not a class.
+    Each word is judged alone, so words of a rare language count like those of a frequent one: the
+    likelihood ratio of its document counts in both classes bounds how likely they are by chance. Near
+    copies of a text count once, as their words say no more than those of one text.
     """
+    single = near_duplicates.near_duplicate_groups(sample, "place").where("kept").select("place").distinct()
+    texts = stored(sample.dropDuplicates(["place"]).join(single, "place").select("label", "text"))
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}{3,})"), F.lit(1)))
-    totals = sample.agg(F.sum("label"), F.count("*")).first()
+    totals = texts.agg(F.sum("label"), F.count("*")).first()
     toxic, clean = (totals[0] or 0), totals[1] - (totals[0] or 0)
     if not toxic or not clean:
         return []
     a, b = F.col("a"), F.col("n") - F.col("a")
     share = F.col("n") / (toxic + clean)
-    gain = a * F.log((a + 0.5) / (toxic * share)) + b * F.log((b + 0.5) / (clean * share))
-    top = (
-        sample.select("label", F.explode(words).alias("word")).groupBy("word").agg(F.sum("label").alias("a"), F.count("*").alias("n"))
-        .where((a >= 5) & (a / toxic > 8 * b / clean)).withColumn("gain", gain).orderBy(F.desc("gain"), "word").limit(LEXICON_WORDS).collect()
+    gain = a * F.log(a / (toxic * share)) + b * F.log(F.greatest(b, F.lit(1)) / (clean * share))
+    found = (
+        texts.select("label", F.explode(words).alias("word")).groupBy("word").agg(F.sum("label").alias("a"), F.count("*").alias("n"))
+        .where((a >= 5) & (a / toxic > 8 * b / clean)).where(gain >= -math.log(CHANCE)).select("word").collect()
     )
-    return [r.word for r in top if r.gain >= 0.4 * top[0].gain]
+    return [r.word for r in found]
 
 
 def fit_toxicity(df: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
@@ -100,12 +112,11 @@ def fit_toxicity(df: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_
     Only the text is a feature. Give the labels that may be learned from.
     """
     sample = boosting.labelled_sample(df, labels, id_col, text_col, label_col, FIT_ROWS)
-    words = [w.encode() for w in sorted({*INSULTS, *learn_lexicon(sample)})]
-    pattern = lexicon_pattern(words)
-    x, y = boosting.sample_matrix(sample, lambda text: features(text, words, pattern), FEATURES)
+    lexicon = frozenset(w.encode() for w in (*INSULTS, *learn_lexicon(sample)))
+    x, y = boosting.sample_matrix(sample, lambda text: features(text, lexicon), FEATURES)
     apart = np.arange(len(y)) % 5 == 4
     forest = boosting.fit(x[~apart], y[~apart], {0: 1, 1: 1, 2: 1, 3: 1, 4: 1}, trees=40, depth=3, least=5, shrink=1.0)
-    return ToxicityModel(pattern, words, boosting.calibrate(forest, x[apart], y[apart]))
+    return ToxicityModel(lexicon, boosting.calibrate(forest, x[apart], y[apart]))
 
 
 def score_toxicity(df: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
@@ -120,7 +131,7 @@ def score_toxicity(df: DataFrame, model: ToxicityModel, text_col: str = "text")
         for whole in batches:
             for i in range(0, whole.num_rows, 1000):
                 b = whole.slice(i, 1000)
-                x = np.array([features(t or "", model.words, model.lexicon) for t in b.column(at).to_pylist()])
+                x = np.array([features(t or "", model.lexicon) for t in b.column(at).to_pylist()])
                 score = model.forest.probability(x)
                 yield pa.RecordBatch.from_arrays([*b.columns, pa.array(score), pa.array((score >= TOXIC).astype(np.int32))], names)
 
