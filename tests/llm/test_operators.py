@@ -196,6 +196,12 @@ def test_quality_counts_and_verdict(spark):
     assert [repeated[c] for c in quality_rules.COUNTS] == [18, 19, 2, 1, 16]
 
 
+def test_short_words_are_counted_over_the_whole_text():
+    at = list(quality_rules.STATISTICS).index("short_words")
+    for text, share in (("at longer " * 400, 0.5), ("at longer longer longer " * 200, 0.25), ("", 0.0)):
+        assert quality_rules.measure(text)[1][at] == share
+
+
 def test_packing_places_every_piece_once(docs, empty, tokenizer_file):
     pieces = packing.pack(packing.cut_into_pieces(docs, tokenizer_file, capacity=512), capacity=512).toPandas()
     assert sorted(pieces.doc_id.unique()) == list(range(len(TEXTS)))

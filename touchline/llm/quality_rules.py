@@ -66,7 +66,7 @@ def measure(text: str) -> tuple[list[int], list[float]]:
     return counts, [
         np.log1p(len(words)), chars / n, symbols / c, counts[3] / max(1, len(lines)), counts[4] / n, capitals / max(1, capitals + small),
         int(seen[48:58].sum()) / c, marks / c, len(words) / max(1, len(lines)), len(set(words)) / n, int(seen[128:].sum()) / c,
-        sum(len(w) <= 2 for w in words[:: max(1, n // 200)]) / len(words[:: max(1, n // 200)]) if words else 0.0,
+        np.count_nonzero(np.fromiter(map(len, words), np.int64, len(words)) <= 2) / n,
     ]
 
 
