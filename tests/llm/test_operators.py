@@ -10,6 +10,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from touchline.llm import (
     bpe,
     fingerprints,
@@ -211,6 +212,13 @@ def test_packing_places_every_piece_once(docs, empty, tokenizer_file):
     assert packing.pack(packing.cut_into_pieces(empty, tokenizer_file)).count() == 0
 
 
+def test_documents_without_id_stay_and_repeated_ones_stay_once(spark):
+    rows = [(1, LONG), (1, LONG), (2, LONG), (None, LONG), (None, None), (3, PASSAGE), (4, None), (4, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, table, "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted((rows[i] for i in (0, 3, 4, 5, 6)), key=str)
+
+
 def test_secrets(spark):
     key = "".join(random.Random(3).choices(secrets.ALPHABET, k=40))  # drawn here, opens nothing
     text = f'é PassWord: "abc123", token=ab, AKIA{"Q7" * 8} and {"0a1b2c3d" * 3} or {key} in {"ordinary" * 4}'
