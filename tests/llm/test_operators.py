@@ -212,6 +212,14 @@ def test_packing_places_every_piece_once(docs, empty, tokenizer_file):
     assert packing.pack(packing.cut_into_pieces(empty, tokenizer_file)).count() == 0
 
 
+def test_packing_merges_the_last_sequences_of_all_blocks(spark, monkeypatch):
+    """Three pieces fit in a sequence and leave a tenth of it free."""
+    monkeypatch.setattr(packing, "BLOCK", 100)
+    packed = packing.pack(spark.range(1200).selectExpr("id", "300L AS length"), capacity=1000).toPandas()
+    assert sorted(packed.id) == list(range(1200)) and packed.sequence_id.nunique() == 400
+    assert packed.groupby("sequence_id").length.sum().max() <= 1000
+
+
 def test_documents_without_id_stay_and_repeated_ones_stay_once(spark):
     rows = [(1, LONG), (1, LONG), (2, LONG), (None, LONG), (None, None), (3, PASSAGE), (4, None), (4, None)]
     table = spark.createDataFrame(rows, "doc_id long, text string")

@@ -4,7 +4,8 @@ A packing is a list of bins, and whole bins are what it inherits: a crossover in
 bins of one packing into another, removes the bins that now hold a document twice, and places the
 displaced documents where they fit best. Documents are dealt out to blocks of bounded size. Each
 block evolves on several islands; their best packings then migrate into one population, which goes
-on. Documents of bins that are not full meet again in fewer blocks, until one block is left.
+on. Documents of bins that are not full meet again in fewer blocks, until one block is left. Where most sizes leave room
+in every bin, only the emptiest bins of each block go on.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ ISLANDS = 3
 GENERATIONS = 12
 #: A bin filled to this share stays as it is after its round.
 FULL = 0.998
+#: Share of a block's bins, the emptiest ones, that go on where most bins can't be filled.
+EMPTIEST = 0.125
 
 Bins = list[list[int]]
 
@@ -132,17 +135,19 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     done = rows.where(F.col("length") >= capacity).select("_row", (-1 - F.col("_row")).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
     left = rows.where(F.col("length") < capacity).select("_row", F.col("length").cast("int").alias("length"))
     n = left.count()
+    most = n
     for turn in count():
         if not n:
             break
-        blocks = -(-n // BLOCK)
+        blocks = min(-(-n // BLOCK), most)
         dealt = left.withColumn("block", F.pmod(F.xxhash64("_row", F.lit(turn)), F.lit(blocks)))
         placed = stored(_pack_blocks(dealt, capacity, turn))
-        again = placed.where(F.col("fill") < FULL * capacity)
-        unfilled = again.count() if blocks > 1 else 0
-        if unfilled > 0.7 * n:  # these sizes leave room in every bin; more rounds can't change that
-            unfilled = 0
-        final = placed.where(F.col("fill") >= FULL * capacity) if unfilled else placed
+        goes_on = F.col("fill") < FULL * capacity
+        unfilled = placed.where(goes_on).count() if blocks > 1 else 0
+        if unfilled > 0.7 * n:  # these sizes leave room in every bin, but the emptiest bins of several blocks may still make fewer
+            goes_on &= F.col("emptiest")
+            unfilled, most = placed.where(goes_on).count(), blocks // 2
+        again, final = placed.where(goes_on), placed.where(~goes_on) if unfilled else placed
         done = done.union(final.select("_row", "sequence_id", "offset"))
         left, n = again.select("_row", "length"), unfilled
     return rows.join(done, "_row").drop("_row")
@@ -167,13 +172,14 @@ def _pack_blocks(dealt: DataFrame, capacity: int, turn: int) -> DataFrame:
         bins = evolve(size, capacity, ISLANDS, people)
         at = pd.Series(_bin_numbers(bins, len(size)))
         by_bin = items["length"].groupby(at)
+        emptiest = by_bin.sum().sort_values(kind="stable").index[: max(1, int(EMPTIEST * len(bins)))]
         return pd.DataFrame({
             "_row": items["_row"], "length": items["length"], "sequence_id": (turn << 56) + (int(key[0]) << 16) + at,
-            "offset": by_bin.cumsum() - items["length"], "fill": by_bin.transform("sum"),
+            "offset": by_bin.cumsum() - items["length"], "fill": by_bin.transform("sum"), "emptiest": at.isin(emptiest),
         })
 
     islands = dealt.withColumn("island", F.explode(F.array(*map(F.lit, range(ISLANDS)))))
     elites = islands.groupBy("block", "island").applyInPandas(island, "block long, bins array<int>")
     return dealt.groupBy("block").cogroup(elites.groupBy("block")).applyInPandas(
-        together, "_row long, length int, sequence_id long, offset long, fill long"
+        together, "_row long, length int, sequence_id long, offset long, fill long, emptiest boolean"
     )
