@@ -9,8 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm import (
+    alignment,
     bpe,
+    embedding_duplicates,
     fingerprints,
+    lexical_search,
     near_duplicates,
     packing,
     quality_rules,
@@ -27,9 +30,9 @@ def documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/documents.parquet")
 
 
-def tokenizer_file() -> str:
-    """The word BPE in the folder that the environment variable TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
+    """A tokenizer, the word BPE by default, in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def encode_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -98,3 +101,19 @@ def pack_documents(spark: SparkSession, root: str) -> DataFrame:
 def fingerprint_documents(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprints of every document and its edited version, with their likeness."""
     return fingerprints.fingerprint_versions(documents(spark, root))
+
+
+def align_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how common these links are in all of them."""
+    return alignment.link_counts(documents(spark, root), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def search_benchmark_items(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 documents that best match the terms of each benchmark item."""
+    return lexical_search.search(documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))
+
+
+def group_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The near-duplicate group of every embedding vector among those of its label."""
+    checkpoint_root(spark)
+    return embedding_duplicates.embedding_groups(spark.read.parquet(f"{root}/embeddings.parquet"))
