@@ -9,7 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-from touchline.schemas import SOURCE_TABLES
+from touchline.schemas import SOURCE_SCHEMAS
 
 
 def data_dir() -> str:
@@ -57,6 +57,6 @@ def odd() -> str:
 def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with every source table of `folder` as a view."""
     con = duckdb.connect()
-    for t in SOURCE_TABLES:
+    for t in SOURCE_SCHEMAS:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con

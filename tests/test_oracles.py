@@ -7,7 +7,16 @@ import pytest
 
 from tests.compare import assert_matches_sql
 from tests.conftest import duck_for
-from touchline.operators import matchplay_sql, names_sql, quality_sql, refine_sql, reports_sql, stats_sql
+from touchline.operators import (
+    careers_sql,
+    matchplay_sql,
+    names_sql,
+    quality_sql,
+    refine_sql,
+    reports_sql,
+    shots_sql,
+    stats_sql,
+)
 from touchline.plans import jobs
 from touchline.plans.layers import MODELS
 
@@ -67,6 +76,12 @@ CASES = {
     "transfer_flows": matchplay_sql.TRANSFER_FLOWS_SQL,
     "club_captains": matchplay_sql.CLUB_CAPTAINS_SQL,
     "standings_by_matchday": matchplay_sql.STANDINGS_BY_MATCHDAY_SQL,
+    "player_exploration": refine_sql.PLAYER_EXPLORATION_SQL,
+    "transfer_exploration": refine_sql.TRANSFER_EXPLORATION_SQL,
+    "on_pitch_goal_balance": careers_sql.ON_PITCH_GOAL_BALANCE_SQL,
+    "transfer_outcomes": careers_sql.TRANSFER_OUTCOMES_SQL,
+    "match_team_stats": shots_sql.MATCH_TEAM_STATS_SQL,
+    "metric_correlations": shots_sql.METRIC_CORRELATIONS_SQL,
 }
 
 

@@ -149,6 +149,36 @@ def check_domains(tables: dict[str, DataFrame], domains=DOMAINS) -> DataFrame:
     return _union([check_domain(tables[t], c, v, f"{t}.{c}") for t, c, v in domains])
 
 
+def mark_broken_rules(tables: dict[str, DataFrame], table: str, references=REFERENCES, domains=DOMAINS) -> DataFrame:
+    """All rows of `table` with `broken_rules`, the names of the declared rules each breaks.
+
+    Names start with the kind of rule: `key`, `reference` or `domain`. All rows that share a
+    repeated key break it. Keys and references first find the offending values, a small set
+    in sound data, so the table itself meets only these and not its parents.
+    """
+    df = tables[table]
+    rules = []
+    if table in PRIMARY_KEYS:
+        key = PRIMARY_KEYS[table]
+        repeated = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter((F.col("_n") > 1) & F.col(key).isNotNull())
+        rules.append((f"key {table}.{key}", key, repeated.select(key), F.col(key).isNull()))
+    for child, column, parent, parent_column in references:
+        if child == table:
+            known = tables[parent].select(F.col(parent_column).alias(column))
+            orphans = df.select(column).filter(F.col(column).isNotNull()).distinct().join(known, column, "left_anti")
+            rules.append((f"reference {table}.{column}->{parent}.{parent_column}", column, orphans, F.lit(False)))
+    found = df
+    broken = []
+    for i, (name, column, values, also) in enumerate(rules):
+        found = found.join(values.select(F.col(column).alias(f"_value{i}")), F.col(column) == F.col(f"_value{i}"), "left")
+        broken.append(F.when(F.col(f"_value{i}").isNotNull() | also, F.lit(name)))
+    for owner, column, values in domains:
+        if owner == table:
+            broken.append(F.when(F.col(column).isNotNull() & ~F.col(column).isin(list(values)), F.lit(f"domain {table}.{column}")))
+    marks = F.array_compact(F.array(*broken)) if broken else F.array().cast("array<string>")
+    return found.select(*df.columns, marks.alias("broken_rules"))
+
+
 def club_games_reconciliation(club_games: DataFrame, games: DataFrame) -> DataFrame:
     """Distinct per-club match rows that have no side in the match table
     (`no_match`) or whose opponent, goals or hosting differ from it (`mismatch`).

@@ -82,3 +82,7 @@ SELECT player_id, name, current_club_id, date_of_birth, position, foot, height_i
        city_of_birth || ', ' || country_of_birth AS hometown
 FROM players
 """
+
+PLAYER_EXPLORATION_SQL = "SELECT * EXCLUDE (first_name, last_name, city_of_birth, contract_expiration_date) FROM players"
+
+TRANSFER_EXPLORATION_SQL = "SELECT * EXCLUDE (transfer_date, transfer_fee) FROM transfers"

@@ -5,8 +5,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.operators import marts, matchplay, names, network, predict, quality, refine, reports, stats
-from touchline.plans import refresh, warehouse
+from touchline.operators import (
+    careers,
+    marts,
+    matchplay,
+    names,
+    network,
+    predict,
+    quality,
+    refine,
+    reports,
+    shots,
+    similar,
+    stats,
+    strengths,
+)
+from touchline.plans import quarantine, refresh, warehouse
 from touchline.plans.layers import GOLD_TABLES, MODELS, Layers
 from touchline.sources.lake import Lake
 from touchline.sources.workspace import checkpoint_root, new_run_folder
@@ -60,7 +74,12 @@ def silver_appearances(spark: SparkSession, root: str) -> DataFrame:
 
 
 def silver_club_names(spark: SparkSession, root: str) -> DataFrame:
-    """Resolved names of the clubs that lack one in allow-listed matches."""
+    """Resolved names of the clubs that lack one in allow-listed matches. Names read from
+    pages are saved in a new version of the name cache."""
+    lay = Layers(spark, root)
+    cache = lay.source("name_cache")
+    fresh = names.new_names_for_cache(lay.source("games"), cache, lay.source("club_pages"))
+    stored(spark, names.merge_name_cache(cache, fresh), "cache", "name_cache")
     return stored(spark, Layers(spark, root).silver_club_names(), "silver", "silver_club_names")
 
 
@@ -166,6 +185,16 @@ def player_profiles(spark: SparkSession, root: str) -> DataFrame:
     return refine.player_profiles(Layers(spark, root).source("players"))
 
 
+def player_exploration(spark: SparkSession, root: str) -> DataFrame:
+    """Players without the name parts, birth city and contract end."""
+    return refine.exploration_columns(Layers(spark, root).source("players"), "players")
+
+
+def transfer_exploration(spark: SparkSession, root: str) -> DataFrame:
+    """Transfers without their date and fee."""
+    return refine.exploration_columns(Layers(spark, root).source("transfers"), "transfers")
+
+
 def appearance_lineup_detail(spark: SparkSession, root: str) -> DataFrame:
     """Allow-listed appearances joined to every line-up row."""
     lay = Layers(spark, root)
@@ -424,6 +453,46 @@ def market_value_model(spark: SparkSession, root: str) -> DataFrame:
     return predict.market_value_model(lay.source("players"), lay.source("appearances"), lay.source("games"))
 
 
+def club_strengths(spark: SparkSession, root: str) -> DataFrame:
+    """Attack and defence strength of every club per competition and season."""
+    return strengths.club_strengths(Layers(spark, root).source("games"))
+
+
+def on_pitch_goal_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Goals for and against while each player was on the pitch, per club and season."""
+    lay = Layers(spark, root)
+    return careers.on_pitch_goal_balance(lay.source("game_lineups"), lay.source("game_events"), lay.source("games"))
+
+
+def similar_players(spark: SparkSession, root: str) -> DataFrame:
+    """The five players of the same position with the most similar record, for every player."""
+    lay = Layers(spark, root)
+    return similar.similar_players(lay.source("players"), lay.source("appearances"))
+
+
+def transfer_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """What every transfer brought the buying club, on the pitch and in market value."""
+    lay = Layers(spark, root)
+    return careers.transfer_outcomes(lay.source("transfers"), lay.source("appearances"), lay.source("player_valuations"))
+
+
+def match_team_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Goals, result, shots and cards of each side of every match."""
+    lay = Layers(spark, root)
+    return shots.match_team_stats(lay.source("games"), lay.source("shots"), lay.source("appearances"))
+
+
+def metric_correlations(spark: SparkSession, root: str) -> DataFrame:
+    """How goals, shots, cards and attendance go together in each competition."""
+    return shots.metric_correlations(match_team_stats(spark, root))
+
+
+def expected_goals(spark: SparkSession, root: str) -> DataFrame:
+    """The chance of scoring of every shot of 2023 and 2024, learned from earlier seasons."""
+    lay = Layers(spark, root)
+    return shots.expected_goals(lay.source("shots"), lay.source("games"))
+
+
 # ------------------------------------------------------------------ lake and warehouse
 
 
@@ -432,6 +501,12 @@ def snapshot_bronze(spark: SparkSession, root: str) -> DataFrame:
     return refresh.snapshot_bronze(spark, root, Lake(spark, lake_root(spark)))
 
 
+def quarantine_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Split the source tables into clean and quarantined rows; one row per table with their numbers."""
+    tables = _sources(spark, root, quarantine.CHECKED_TABLES)
+    return quarantine.quarantine_sources(spark, tables, Lake(spark, lake_root(spark)))
+
+
 def refresh_lakehouse(spark: SparkSession, root: str) -> DataFrame:
     """The whole refresh from sources to models; one row per table written."""
     return refresh.refresh_lakehouse(spark, root, Lake(spark, lake_root(spark)))

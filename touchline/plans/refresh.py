@@ -9,7 +9,11 @@ the same tables and rows.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from touchline.operators import marts, names, quality, refine
@@ -17,7 +21,7 @@ from touchline.operators.lookups import sized_lookup
 from touchline.plans.layers import GOLD_TABLES, MODELS, SILVER_TABLES
 from touchline.schemas import BRONZE_TABLES, PRIMARY_KEYS
 from touchline.sources.lake import Lake
-from touchline.sources.tables import read_source
+from touchline.sources.tables import read_source, read_sources
 
 SNAPSHOT_SCHEMA = T.StructType(
     [
@@ -52,28 +56,62 @@ def snapshot_bronze(spark: SparkSession, source_root: str, lake: Lake, tables=BR
     return spark.createDataFrame(rows, SNAPSHOT_SCHEMA)
 
 
-def assert_keys(spark: SparkSession, source_root: str) -> None:
+def assert_keys(tables: dict[str, DataFrame]) -> None:
     """Stop with KeyViolation when a keyed source has a NULL or repeated key."""
-    tables = {t: read_source(spark, source_root, t) for t in PRIMARY_KEYS}
-    bad = quality.check_unique_keys(tables).limit(10).collect()
+    bad = quality.check_unique_keys({t: tables[t] for t in PRIMARY_KEYS}).limit(10).collect()
     if bad:
         sample = ", ".join(f"{r.table_name}={r.key_value!r} x{r.occurrences}" for r in bad)
         raise KeyViolation(f"primary key violations, nothing written: {sample}")
 
 
+#: The tables of a delivery: those that become bronze tables, and the fetched club pages.
+DELIVERED = (*BRONZE_TABLES, "club_pages")
+
+
+def saved_name_cache(spark: SparkSession) -> DataFrame | None:
+    """The club-name cache that the last refresh saved, if there was one."""
+    return spark.table("`cache`.`name_cache`") if spark.catalog.tableExists("`cache`.`name_cache`") else None
+
+
 def refresh_lakehouse(spark: SparkSession, source_root: str, lake: Lake) -> DataFrame:
-    """Run the whole refresh and report (layer, table_name, row_count) per table."""
-    assert_keys(spark, source_root)
+    """Run the whole refresh over a folder of source tables, with the name cache in it, and
+    report (layer, table_name, row_count) per table."""
+    delivery = read_sources(spark, source_root, DELIVERED)
+    return refresh_delivery(spark, delivery, lake, read_source(spark, source_root, "name_cache"))
+
+
+def refresh_deliveries(spark: SparkSession, deliveries: Iterable[dict[str, DataFrame]], root: str, cache: DataFrame) -> DataFrame:
+    """Refresh the lake below `root` by one delivery after the other; the reports of all runs,
+    numbered from 1. The first run starts from `cache`, each later one from what the run before saved."""
+    reports = []
+    for run, delivery in enumerate(deliveries, 1):
+        report = refresh_delivery(spark, delivery, Lake(spark, root), cache if run == 1 else None)
+        reports.append(report.select(F.lit(run).cast("bigint").alias("run"), "*"))
+    return reduce(DataFrame.unionByName, reports)
+
+
+def refresh_delivery(spark: SparkSession, delivery: dict[str, DataFrame], lake: Lake, cache: DataFrame | None = None) -> DataFrame:
+    """Run the whole refresh over the tables of one delivery and report (layer, table_name,
+    row_count) per table.
+
+    Known club names come from `cache`, by default from the cache that the last refresh
+    saved. Names found in this run are added to it and saved as a new version, so a club keeps
+    its name when its page is no longer delivered.
+    """
+    if cache is None:
+        cache = saved_name_cache(spark)
+    if cache is None:
+        raise ValueError("no refresh has saved a name cache yet; pass one")
+    assert_keys(delivery)
     report = []
 
     for t in BRONZE_TABLES:
-        report.append(("bronze", t, lake.write(read_source(spark, source_root, t), "bronze", t)))
+        report.append(("bronze", t, lake.write(delivery[t], "bronze", t)))
 
     def bronze(t: str) -> DataFrame:
         return lake.read("bronze", t)
 
-    cache = read_source(spark, source_root, "name_cache")
-    pages = read_source(spark, source_root, "club_pages")
+    pages = delivery["club_pages"]
     silver = {
         "silver_cups": refine.silver_cups(bronze("competitions")),
         "silver_players": refine.silver_players(bronze("players")),

@@ -29,35 +29,45 @@ class ColumnMismatch(ValueError):
     """The new rows lack a column the warehouse table defines."""
 
 
-def publish_table(spark: SparkSession, df: DataFrame, root: str, database: str, table: str) -> int:
-    """Create a missing warehouse table from `df`, or replace all rows of an existing
-    one while keeping its definition.
-
-    Columns are matched by name against the table's definition; a missing one fails
-    before anything changes. The new rows are written to a new version folder and the
-    table is switched to it in one catalog update, so readers see the old rows or the
-    new rows, never a mix or none.
+def matched(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """`df` with the columns of the existing table `name`, matched by name; unchanged if
+    there is no such table. Fails if `df` lacks one."""
+    if not spark.catalog.tableExists(name):
+        return df
+    target = spark.table(name).schema
+    missing = [f.name for f in target.fields if f.name not in df.columns]
+    if missing:
+        raise ColumnMismatch(f"{name}: new rows lack columns {missing}")
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields])
+
+
+def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str, database: str) -> dict[str, int]:
+    """Create missing warehouse tables, or replace all rows of existing ones while keeping
+    their definitions; the rows of each.
+
+    First the columns of all tables are checked, then all new rows are written to new version
+    folders. Only when that is done are the tables switched to them, each in one catalog
+    update. So a mismatch or a failed write in any table leaves all of them as they were, and
+    readers see old rows or new rows, never a mix or none.
     """
     ensure_database(spark, root, database)
-    name = f"`{database}`.`{table}`"
-    path = f"{root}/{database}/{table}/{new_version()}"
-    if spark.catalog.tableExists(name):
-        target = spark.table(name).schema
-        missing = [f.name for f in target.fields if f.name not in df.columns]
-        if missing:
-            raise ColumnMismatch(f"{name}: new rows lack columns {missing}")
-        rows = write_counted(df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields]), path)
-        point_table(spark, name, path, keep_definition=True)
-    else:
-        rows = write_counted(df, path)
-        point_table(spark, name, path)
+    checked = {t: matched(spark, df, f"`{database}`.`{t}`") for t, df in tables.items()}
+    version = new_version()
+    rows = {t: write_counted(df, f"{root}/{database}/{t}/{version}") for t, df in checked.items()}
+    for t in tables:
+        point_table(spark, f"`{database}`.`{t}`", f"{root}/{database}/{t}/{version}", keep_definition=True)
     return rows
 
 
+def publish_table(spark: SparkSession, df: DataFrame, root: str, database: str, table: str) -> int:
+    """Publish one table; see `publish_tables`."""
+    return publish_tables(spark, {table: df}, root, database)[table]
+
+
 def publish_warehouse(spark: SparkSession, gold: dict[str, DataFrame], root: str, database: str = "warehouse") -> DataFrame:
-    """Publish the five gold tables; report each target's row count."""
-    counts = [(t, publish_table(spark, gold[g], root, database, t)) for t, g in WAREHOUSE_TARGETS]
-    return spark.createDataFrame(counts, PUBLISH_SCHEMA)
+    """Publish the five gold tables together; report each target's row count."""
+    rows = publish_tables(spark, {t: gold[g] for t, g in WAREHOUSE_TARGETS}, root, database)
+    return spark.createDataFrame(list(rows.items()), PUBLISH_SCHEMA)
 
 
 def register_mart_views(spark: SparkSession, models: dict[str, DataFrame]) -> DataFrame:

@@ -113,6 +113,11 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
     ),
     "name_cache": _schema("club_id bigint, club_name string"),
     "club_pages": _schema("club_id bigint, status int, html string"),
+    "shots": _schema(
+        "shot_id bigint, game_id bigint, club_id bigint, player_id bigint, player_assist_id bigint, "
+        "minute bigint, situation string, last_action string, shot_type string, shot_result string, "
+        "position_x double, position_y double"
+    ),
 }
 
 # Declared primary keys of the keyed source tables.
@@ -137,7 +142,7 @@ BRONZE_TABLES = (
     "game_lineups",
 )
 
-# The twelve source tables, in load order.
+# The twelve source tables of a refresh and its reports, in load order.
 SOURCE_TABLES = (
     "competitions",
     "clubs",

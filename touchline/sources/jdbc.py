@@ -13,8 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def extract_jdbc(
-    spark: SparkSession,
+def read_options(
     url: str,
     table_or_query: str,
     properties: dict | None = None,
@@ -22,28 +21,30 @@ def extract_jdbc(
     lower_bound: int | None = None,
     upper_bound: int | None = None,
     num_partitions: int = 1,
-) -> DataFrame:
+) -> dict[str, str]:
+    """The options of a JDBC read. A SELECT is read as a derived table, because only tables
+    can be split into ranges."""
+    source = table_or_query.strip().rstrip(";")
+    if source[:6].lower() == "select":
+        source = f"({source}) extracted"
+    options = {"url": url, "dbtable": source, **(properties or {})}
+    if partition_column is not None:
+        if lower_bound is None or upper_bound is None:
+            raise ValueError("a partition column needs both bounds")
+        options |= {"partitionColumn": partition_column, "lowerBound": lower_bound, "upperBound": upper_bound, "numPartitions": num_partitions}
+    return {k: str(v) for k, v in options.items()}
+
+
+def extract_jdbc(spark: SparkSession, url: str, table_or_query: str, columns=None, **options) -> DataFrame:
     """Snapshot a table, or the result of a SQL query (text starting with SELECT).
 
-    With a partition column and bounds, the read is split into `num_partitions`
-    range queries that run in parallel; filters and column pruning are pushed into
-    each query.
+    With a partition column and bounds (see `read_options`), the read is split into
+    `num_partitions` range queries that run in parallel; rows outside the bounds are in the
+    first and last of them. Filters and column pruning are pushed into each query. `columns`
+    keeps the declared ones that exist.
     """
-    reader = spark.read.format("jdbc").option("url", url)
-    for k, v in (properties or {}).items():
-        reader = reader.option(k, v)
-    if table_or_query.lstrip().lower().startswith("select"):
-        reader = reader.option("query", table_or_query)
-    else:
-        reader = reader.option("dbtable", table_or_query)
-    if partition_column is not None:
-        reader = (
-            reader.option("partitionColumn", partition_column)
-            .option("lowerBound", lower_bound)
-            .option("upperBound", upper_bound)
-            .option("numPartitions", num_partitions)
-        )
-    return reader.load()
+    df = spark.read.format("jdbc").options(**read_options(url, table_or_query, **options)).load()
+    return df if columns is None else select_declared(df, columns)
 
 
 def select_declared(df: DataFrame, columns) -> DataFrame:
