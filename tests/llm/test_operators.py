@@ -97,6 +97,37 @@ def test_repeated_passages_equal_a_count_of_all_strings(docs, empty):
     assert repeated_passages.remove_repeated_passages(empty).count() == 0
 
 
+def test_repeated_words_equal_a_count_of_all_runs(spark):
+    """Passages with other white space, and lengths that need two or three parts."""
+    texts = [prose(30) + " " + PASSAGE + " " + prose(20), "\n ".join(PASSAGE.split()) + "x", prose(12), None, " ".join(["one two"] * 40), *(prose(70) for _ in range(20))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for length in (2, 3, 7, 50):
+        words = [(t or "").split() for t in texts]
+        runs = [tuple(w[i : i + length]) for w in words for i in range(len(w) - length + 1)]
+        counts = {r: runs.count(r) for r in set(runs)}
+        found = by_id(repeated_passages.remove_repeated_passages(docs, length=length, words=True))
+        for i, w in enumerate(words):
+            gone = {p + k for p in range(len(w) - length + 1) if counts[tuple(w[p : p + length])] > 1 for k in range(length)}
+            assert found[i]["kept_bytes"].decode().split() == [x for k, x in enumerate(w) if k not in gone]
+    with pytest.raises(ValueError):
+        repeated_passages.remove_repeated_passages(docs, length=1, words=True)
+
+
+@pytest.mark.parametrize("length", [12, 100, 300, 600])
+def test_repeated_strings_of_other_lengths(spark, length):
+    # Made-up texts that differ in the middle only, where a string's parts must still meet.
+    base = prose(250)
+    texts = [base, base[:700] + "#" + base[701:], prose(60) + base[100:450]]
+    counts = {}
+    for t in texts:
+        for p in range(len(t) - length + 1):
+            counts[t[p : p + length]] = counts.get(t[p : p + length], 0) + 1
+    found = by_id(repeated_passages.remove_repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), length=length))
+    for i, t in enumerate(texts):
+        gone = {p + k for p in range(len(t) - length + 1) if counts[t[p : p + length]] > 1 for k in range(length)}
+        assert found[i]["kept_bytes"].decode() == "".join(c for k, c in enumerate(t) if k not in gone)
+
+
 def test_fingerprints_tell_versions_apart(docs, empty):
     found = by_id(fingerprints.fingerprint_versions(docs))
 
