@@ -154,11 +154,12 @@ def standings_from_records(records: DataFrame, formats: DataFrame) -> DataFrame:
     """The standings from per-round side records. Shared by the batch model and the
     streaming standings, which keep these records as running aggregates.
 
-    `formats` has one row per competition season (see `competition_format`). The stage
+    `formats` has one row per competition season (see `competition_format`), few enough
+    to be broadcast whatever the number of matches. The stage
     totals are summed on the map side first, and the ranking sees one row per club and
     stage, so no task receives all round records of a competition season.
     """
-    rounds = club_round_record(records).join(formats, ["season", "competition_name"])
+    rounds = club_round_record(records).join(F.broadcast(formats), ["season", "competition_name"])
     rounds = rounds.withColumn("stage", stage("round", "format"))
     out = standings_position(standings_totals(rounds))
     return out.select(*[F.col(c).cast("bigint") if c in _BIGINTS else F.col(c) for c in LEADERBOARD_COLUMNS])
@@ -224,16 +225,20 @@ def leaderboard(
     gold_games_df: DataFrame,
     first: int = STANDINGS_FIRST_SEASON,
     last: int = STANDINGS_LAST_SEASON,
+    rounds: DataFrame | None = None,
 ) -> DataFrame:
     """Standings per season, competition, stage and club.
 
     Matches of the season window with a competition name count, repeated rows again.
     The format of each competition season decides the stage of each round; the round
     records of both sides are summed per stage and ranked. All shuffles happen after
-    per-round aggregation, so their size is bounded by clubs x rounds, not matches.
+    per-round aggregation, so their size is bounded by clubs x rounds, not matches. Given
+    the `rounds` of all matches (season, name, round), the formats come from them, so that
+    the repair of club names behind `gold_games_df` is not repeated.
     """
     games = standings_input(gold_games_df, first, last)
-    return standings_from_records(side_round_records(games), competition_format(games))
+    formats = competition_format(games if rounds is None else filter_seasons(rounds, first, last))
+    return standings_from_records(side_round_records(games), formats)
 
 
 _BIGINTS = {
@@ -253,7 +258,7 @@ def matchday_numbers(
     g = filter_seasons(gold_games_df, first, last).filter(F.col("name").isNotNull())
     fmt = competition_format(g.select("season", "name", "round"))
     rows = g.select("game_id", "season", F.col("name").alias("competition_name"), "round")
-    return rows.join(fmt, ["season", "competition_name"], "inner").select(
+    return rows.join(F.broadcast(fmt), ["season", "competition_name"], "inner").select(
         "game_id",
         "season",
         "competition_name",

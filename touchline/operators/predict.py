@@ -11,7 +11,7 @@ month, from an aggregate with a map-side partial step) plus the club's earlier d
 that month. A club with a very large share of all matches is thus split over many
 (club, month) groups instead of being one window partition.
 
-Market value: a random forest on ln(1 + value), from position, foot, height, age, the
+Market value: a ridge regression on ln(1 + value), from position, foot, height, age, the
 current club's league and results, and the player's appearance record.
 """
 

@@ -142,15 +142,7 @@ def silver_transfers(transfers: DataFrame, players: DataFrame) -> DataFrame:
         "city_of_birth",
         "country_of_citizenship",
     )
-    t = transfers.select(
-        "player_id",
-        "player_name",
-        "transfer_season",
-        "from_club_name",
-        "to_club_name",
-        F.col("market_value_in_eur").alias("transfer_market_value_in_eur"),
-    )
-    return t.join(p, "player_id", "left").select(
+    return transfer_moves(transfers).join(p, "player_id", "left").select(
         "player_id",
         "player_name",
         "transfer_season",
@@ -277,6 +269,20 @@ def gold_games(silver_games_df: DataFrame, club_names: DataFrame, cups: DataFram
     return filled.join(comp, "competition_id", "left").select(*SILVER_GAME_COLUMNS, "name")
 
 
+def competition_rounds(silver_games_df: DataFrame, cups: DataFrame) -> DataFrame:
+    """Season, competition name and round of every match, which no name repair changes."""
+    comp = F.broadcast(cups.select("competition_id", "name"))
+    return silver_games_df.select("competition_id", "season", "round").join(comp, "competition_id").select("season", "name", "round")
+
+
+def transfer_moves(transfers: DataFrame) -> DataFrame:
+    """What the publishable transfers tell without the players table."""
+    return transfers.select(
+        "player_id", "player_name", "transfer_season", "from_club_name", "to_club_name",
+        F.col("market_value_in_eur").alias("transfer_market_value_in_eur"),
+    )
+
+
 def gold_clubs(silver_clubs_df: DataFrame, cups: DataFrame) -> DataFrame:
     """Publishable club profiles: eight columns plus the domestic competition's name."""
     comp = F.broadcast(cups.select("competition_id", "name"))

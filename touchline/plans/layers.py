@@ -87,9 +87,18 @@ class Layers:
     def gold_appearances(self) -> DataFrame:
         return self._memo("gold_appearances", lambda: refine.gold_appearances(self.silver_appearances()))
 
+    def transfer_moves(self) -> DataFrame:
+        """The transfers as the models read them, without the players' names of gold_transfer."""
+        return refine.transfer_moves(self.source("transfers"))
+
     # models
     def leaderboard(self) -> DataFrame:
-        return self._memo("leaderboard", lambda: marts.leaderboard(self.gold_games()))
+        return self._memo(
+            "leaderboard",
+            lambda: marts.leaderboard(
+                self.gold_games(), rounds=refine.competition_rounds(self.silver_games(), self.silver_cups())
+            ),
+        )
 
     def club_win_analysis(self) -> DataFrame:
         return self._memo("club_win_analysis", lambda: marts.club_win_analysis(self.gold_games()))
@@ -99,13 +108,13 @@ class Layers:
 
     def players_model(self) -> DataFrame:
         return self._memo(
-            "players_model", lambda: marts.players_model(self.gold_transfer(), self.gold_players())
+            "players_model", lambda: marts.players_model(self.transfer_moves(), self.gold_players())
         )
 
     def mart_player_transfer_analysis(self) -> DataFrame:
         return self._memo(
             "mart_player_transfer_analysis",
-            lambda: marts.mart_player_transfer_analysis(self.players_model(), self.gold_transfer()),
+            lambda: marts.mart_player_transfer_analysis(self.players_model(), self.transfer_moves()),
         )
 
 
