@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from tests.conftest import duck_for
-from touchline.operators import similar, strengths
+from touchline.operators import shots, similar, strengths
 from touchline.operators.asof import as_of_join
 from touchline.plans import jobs
 
@@ -104,6 +104,15 @@ def test_similar_players_across_many_cells(spark, monkeypatch):
     assert_nearest(found, {i: (p, v) for (i, p), v in zip(players, x / x.std(axis=0))})
 
 
+def test_metrics_that_do_not_vary_have_no_correlation(spark):
+    ddl = "competition_id string, " + ", ".join(f"{m} bigint" for m in shots.METRICS)
+    rows = [("CL", None, 1, 0, 3, 1, 2), ("GB1", 10, 1, 0, 3, None, 2), ("GB1", 20, 2, 0, 1, 1, None), ("GB1", 30, 3, 0, None, 1, 5)]
+    found = {(r.competition_id, r.metric_a, r.metric_b): (r.observations, r.correlation) for r in shots.metric_correlations(spark.createDataFrame(rows, ddl)).collect()}
+    assert len(found) == 30
+    assert found["GB1", "attendance", "goals"] == (3, 1.0) and found["GB1", "goals", "shots"] == (2, -1.0)
+    assert found["GB1", "goals", "red_cards"] == (3, None) and found["CL", "goals", "shots"] == (1, None) and found["CL", "attendance", "goals"] == (0, None)
+
+
 def test_as_of_join_takes_the_latest_fact(spark):
     day = lambda n: datetime.date(2024, 1, n)
     left = spark.createDataFrame([(1, day(5), "a"), (1, day(5), "b"), (1, day(1), "c"), (1, None, "d"), (2, day(9), "e")], "k int, at date, name string")

@@ -68,8 +68,10 @@ def metric_correlations(team_stats: DataFrame) -> DataFrame:
     pairs = list(combinations(METRICS, 2))
     sums = []
     for i, (a, b) in enumerate(pairs):
-        r = F.corr(F.col(a).cast("double"), F.col(b).cast("double"))
-        sums += [F.count(F.col(a) + F.col(b)).alias(f"n{i}"), F.nullif(F.round(r, 6), F.lit(float("nan"))).alias(f"r{i}")]
+        # Only rows with both metrics count; one that does not vary there leaves no correlation.
+        x, y = (F.when(F.col(other).isNotNull(), F.col(own)).cast("double") for own, other in ((a, b), (b, a)))
+        r = F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y)))
+        sums += [F.count(x).alias(f"n{i}"), F.round(r, 6).alias(f"r{i}")]
     rows = [
         F.struct(F.lit(a).alias("metric_a"), F.lit(b).alias("metric_b"), F.col(f"n{i}").alias("observations"), F.col(f"r{i}").alias("correlation"))
         for i, (a, b) in enumerate(pairs)
