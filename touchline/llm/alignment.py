@@ -36,7 +36,7 @@ from touchline.llm.steps import stored
 #: How byte-level vocabularies cut a text into words before merging.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters of text that are multiplied at once, and those that share one count of pairs.
-SLICE, BLOCK = 1 << 17, 1 << 24
+SLICE, BLOCK = 1 << 17, 1 << 23
 #: White-space characters in a row from which the slower library encodes a text.
 LONG_SPACE = 100_000
 
