@@ -288,3 +288,17 @@ def test_audit_finds_exactly_the_damaged_records(spark):
     found = {places[r["file"], r["offset"]]: r["damage"] for r in fixity.audit(archive, replica).collect()}
     assert found == {33: "second_missing", 120: "changed"}
     assert fixity.audit(archive, archive).count() == 0
+
+
+def test_no_passage_of_fifty_words_is_left_twice(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").dropDuplicates(["text"])
+
+    def repeated(df):
+        counts: dict[tuple, int] = {}
+        for r in df.collect():
+            words = (r["text"] or "").split()
+            for i in range(len(words) - 49):
+                counts[tuple(words[i : i + 50])] = counts.get(tuple(words[i : i + 50]), 0) + 1
+        return sum(n > 1 for n in counts.values())
+
+    assert repeated(docs) > 0 == repeated(corpus_pipeline.cut_repeated_passages(spark, docs, sf001))
