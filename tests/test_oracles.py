@@ -15,6 +15,7 @@ from touchline.operators import (
     refine_sql,
     reports_sql,
     shots_sql,
+    squads_sql,
     stats_sql,
 )
 from touchline.plans import jobs
@@ -82,6 +83,9 @@ CASES = {
     "transfer_outcomes": careers_sql.TRANSFER_OUTCOMES_SQL,
     "match_team_stats": shots_sql.MATCH_TEAM_STATS_SQL,
     "metric_correlations": shots_sql.METRIC_CORRELATIONS_SQL,
+    "squad_value_history": squads_sql.SQUAD_VALUE_HISTORY_SQL,
+    "player_partnerships": squads_sql.PLAYER_PARTNERSHIPS_SQL,
+    "comebacks": squads_sql.COMEBACKS_SQL,
 }
 
 

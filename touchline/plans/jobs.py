@@ -17,6 +17,7 @@ from touchline.operators import (
     reports,
     shots,
     similar,
+    squads,
     stats,
     strengths,
 )
@@ -493,6 +494,23 @@ def expected_goals(spark: SparkSession, root: str) -> DataFrame:
     return shots.expected_goals(lay.source("shots"), lay.source("games"))
 
 
+def squad_value_history(spark: SparkSession, root: str) -> DataFrame:
+    """Size and market value of each club's squad on every day on which it changed."""
+    return squads.squad_value_history(Layers(spark, root).source("player_valuations"))
+
+
+def player_partnerships(spark: SparkSession, root: str) -> DataFrame:
+    """Mean points of a club with both of two team-mates and with just one of them."""
+    lay = Layers(spark, root)
+    return squads.player_partnerships(lay.source("appearances"), lay.source("games"))
+
+
+def comebacks(spark: SparkSession, root: str) -> DataFrame:
+    """Points that each club won after trailing and dropped after leading."""
+    lay = Layers(spark, root)
+    return squads.comebacks(lay.source("games"), lay.source("shots"))
+
+
 # ------------------------------------------------------------------ lake and warehouse
 
 
