@@ -1,6 +1,6 @@
 """Toxicity scores: boosted trees over dense features of a text, with isotonic calibration.
 
-The lexicon holds common insults and words learned from the training texts. Features are how densely its words occur, plain
+The lexicon is learned from the training texts. Features are how densely its words occur, plain
 and in disguised spelling, how near they stand to a second-person word, and the rates of
 capitals, punctuation and disguised words.
 """
@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,15 +23,10 @@ from touchline.llm.steps import stored
 
 #: Labelled rows that a model is fitted on at most, drawn by a hash of the id.
 FIT_ROWS = 20_000
-#: A word is learned if chance alone would put it into so many toxic texts with at most this probability.
-CHANCE = 1e-4
-#: Common insults, which every lexicon holds beside the words learned from the labels.
-INSULTS = (
-    "idiot moron stupid dumb loser scum trash pathetic worthless disgusting clown imbecile fool jerk creep garbage filth coward "
-    "dumm dummkopf trottel abschaum versager widerlich erbärmlich wertlos arschloch "
-    "imbécile crétin abruti connard ordure minable dégoûtant stupide "
-    "estúpido imbécil tonto basura escoria patético asqueroso inútil"
-).split()
+#: A word is learned if chance alone would put it into so many toxic texts with at most this probability. Cross-validation picks one of these.
+CHANCES = (1e-2, 1e-3, 1e-4, 1e-5, 1e-6)
+#: Parts of the training texts in the cross-validation.
+FOLDS = 5
 #: Score from which a text counts as toxic.
 TOXIC = 0.3
 FEATURES = 10
@@ -82,28 +77,55 @@ def features(text: str, lexicon: frozenset[bytes]) -> list[float]:
     ]
 
 
+def log_likelihood(a: Column | float, b: Column | float, toxic: Column | float, clean: Column | float) -> Column:
+    """How much better the labels are told by a mark that a toxic and b clean texts bear than by no mark at all."""
+    a, b, toxic, clean = (x if isinstance(x, Column) else F.lit(float(x)) for x in (a, b, toxic, clean))
+
+    def part(n: Column, marked: Column, of: Column) -> Column:
+        return F.when(n > 0, n * F.log(n * (toxic + clean) / (marked * of))).otherwise(0.0)
+
+    return part(a, a + b, toxic) + part(b, a + b, clean)
+
+
 def learn_lexicon(sample: DataFrame) -> list[str]:
     """The words that mark toxic training texts.
 
     Each word is judged alone, so words of a rare language count like those of a frequent one: the
     likelihood ratio of its document counts in both classes bounds how likely they are by chance. Near
     copies of a text count once, as their words say no more than those of one text.
+
+    How small that chance must be is settled by cross-validation: words are learned without one part
+    of the texts, and the level is taken whose words best tell the toxic texts of the parts left out.
     """
     single = near_duplicates.near_duplicate_groups(sample, "place").where("kept").select("place").distinct()
-    texts = stored(sample.dropDuplicates(["place"]).join(single, "place").select("label", "text"))
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}{3,})"), F.lit(1)))
-    totals = texts.agg(F.sum("label"), F.count("*")).first()
-    toxic, clean = (totals[0] or 0), totals[1] - (totals[0] or 0)
-    if not toxic or not clean:
+    fold = F.pmod("place", F.lit(FOLDS)).cast("int").alias("fold")
+    texts = stored(sample.dropDuplicates(["place"]).join(single, "place").select("place", fold, "label", words.alias("words")))
+    held = texts.groupBy("fold").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")).collect()
+    # The lexicon of fold k is learned without the texts of fold k, the last one from all.
+    totals = [[sum(r[side] for r in held if r["fold"] != k) for side in ("toxic", "clean")] for k in range(FOLDS + 1)]
+    if not all(totals[FOLDS]):
         return []
-    a, b = F.col("a"), F.col("n") - F.col("a")
-    share = F.col("n") / (toxic + clean)
-    gain = a * F.log(a / (toxic * share)) + b * F.log(F.greatest(b, F.lit(1)) / (clean * share))
-    found = (
-        texts.select("label", F.explode(words).alias("word")).groupBy("word").agg(F.sum("label").alias("a"), F.count("*").alias("n"))
-        .where((a >= 5) & (a / toxic > 8 * b / clean)).where(gain >= -math.log(CHANCE)).select("word").collect()
+
+    def within(k: int) -> Column:
+        rest = F.col("fold") != k
+        a, b = (F.sum(F.when(rest, x).otherwise(0)) for x in (F.col("label"), 1 - F.col("label")))
+        return F.struct(F.lit(k).alias("fold"), a.alias("a"), b.alias("b"), F.lit(totals[k][0]).alias("toxic"), F.lit(totals[k][1]).alias("clean"))
+
+    counted = texts.select("fold", "label", F.explode("words").alias("word")).groupBy("word").agg(F.array(*map(within, range(FOLDS + 1))).alias("parts"))
+    learned = stored(
+        counted.select("word", F.inline("parts")).where("a >= 5 and a * clean > 8 * b * toxic")
+        .select("word", "fold", log_likelihood(F.col("a"), F.col("b"), F.col("toxic"), F.col("clean")).alias("gain")).where(F.col("gain") >= -math.log(CHANCES[0]))
     )
-    return [r.word for r in found]
+    strongest = texts.select("place", "fold", "label", F.explode("words").alias("word")).join(learned, ["word", "fold"]).groupBy("place", "label").agg(F.max("gain").alias("gain"))
+
+    def told(chance: float) -> Column:
+        a, b = (F.coalesce(F.sum(F.when(F.col("gain") >= -math.log(chance), x)), F.lit(0)) for x in (F.col("label"), 1 - F.col("label")))
+        return log_likelihood(a, b, totals[FOLDS][0], totals[FOLDS][1]) + log_likelihood(totals[FOLDS][0] - a, totals[FOLDS][1] - b, *totals[FOLDS])
+
+    merit = strongest.agg(*map(told, CHANCES)).first()
+    best = max(range(len(CHANCES)), key=lambda k: (merit[k], k))
+    return [r.word for r in learned.where((F.col("fold") == FOLDS) & (F.col("gain") >= -math.log(CHANCES[best]))).select("word").collect()]
 
 
 def fit_toxicity(df: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
@@ -112,7 +134,7 @@ def fit_toxicity(df: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_
     Only the text is a feature. Give the labels that may be learned from.
     """
     sample = boosting.labelled_sample(df, labels, id_col, text_col, label_col, FIT_ROWS)
-    lexicon = frozenset(w.encode() for w in (*INSULTS, *learn_lexicon(sample)))
+    lexicon = frozenset(w.encode() for w in learn_lexicon(sample))
     x, y = boosting.sample_matrix(sample, lambda text: features(text, lexicon), FEATURES)
     apart = np.arange(len(y)) % 5 == 4
     forest = boosting.fit(x[~apart], y[~apart], {0: 1, 1: 1, 2: 1, 3: 1, 4: 1}, trees=40, depth=3, least=5, shrink=1.0)
