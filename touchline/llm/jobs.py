@@ -13,6 +13,7 @@ from touchline.llm import (
     bpe,
     embedding_duplicates,
     fingerprints,
+    fixity,
     lexical_search,
     near_duplicates,
     packing,
@@ -22,7 +23,7 @@ from touchline.llm import (
     sharding,
     toxicity,
 )
-from touchline.sources.workspace import checkpoint_root
+from touchline.sources.workspace import checkpoint_root, new_run_folder
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -117,3 +118,12 @@ def group_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The near-duplicate group of every embedding vector among those of its label."""
     checkpoint_root(spark)
     return embedding_duplicates.embedding_groups(spark.read.parquet(f"{root}/embeddings.parquet"))
+
+
+def audit_archive_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Write both copies of the page archive as WARC files and report the records that are damaged, missing or different."""
+    folder = new_run_folder(spark, "warc")
+    copies = [spark.read.parquet(f"{root}/page_{name}.parquet") for name in ("archive", "replica")]
+    for name, copy in zip(("archive", "replica"), copies):
+        fixity.write_warc(copy, f"{folder}/{name}")
+    return fixity.audit_copies(*copies)
