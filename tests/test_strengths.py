@@ -9,6 +9,8 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from tests.conftest import duck_for
 from touchline.operators import shots, similar, strengths
@@ -132,3 +134,10 @@ def test_expected_goals_beat_the_share_of_goals(spark, request, folder):
     assert found.keys() == actual.keys() and all(0 <= p <= 1 for p in found.values())
     loss = lambda p: -sum(math.log(p(i) if goal else 1 - p(i)) for i, goal in actual.items())
     assert loss(found.get) <= 0.95 * loss(lambda i: share)
+
+
+def test_shots_are_rated_in_a_session_that_observed_metrics(spark, sf0001):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("rows")).collect()
+    assert seen.get == {"rows": 3}
+    assert jobs.expected_goals(spark, sf0001).collect()

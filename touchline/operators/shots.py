@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.predict import LAST_TRAINING_SEASON, SCORED_SEASONS
-from touchline.sources.workspace import saved
+from touchline.sources.workspace import new_run_folder, saved
 
 
 def _by_club(df: DataFrame, club: str, **figures) -> DataFrame:
@@ -128,5 +128,9 @@ def expected_goals(shots: DataFrame, games: DataFrame) -> DataFrame:
     assembler = VectorAssembler(inputCols=[*_WHERE, *[f"{c}_oh" for c in _HOW]], outputCol="features")
     model = LogisticRegression(family="binomial", regParam=1e-3, elasticNetParam=0.0, maxIter=100)
     fitted = Pipeline(stages=[*indexers, encoder, assembler, model]).fit(features.filter(F.col("season") <= LAST_TRAINING_SEASON))
-    scored = fitted.transform(features.filter(F.col("season").isin(*SCORED_SEASONS)))
+    # A model fitted to two classes keeps its training summary, and with that the session, which can't be sent to tasks
+    # once a metric was observed in it. The stored model has no summary.
+    folder = new_run_folder(features.sparkSession, "expected_goals_model")
+    fitted.save(folder)
+    scored = PipelineModel.load(folder).transform(features.filter(F.col("season").isin(*SCORED_SEASONS)))
     return scored.select("shot_id", vector_to_array("probability")[1].alias("expected_goal"))
