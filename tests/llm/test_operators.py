@@ -146,6 +146,15 @@ def test_fingerprints_tell_versions_apart(docs, empty):
     assert fingerprints.fingerprint_versions(empty).count() == 0
 
 
+def test_found_digests_leave_the_sketch(spark, monkeypatch):
+    """However many digests differ, little is left for the last passes."""
+    sketches, summed = [], fingerprints._summed
+    monkeypatch.setattr(fingerprints, "_summed", lambda *args: sketches.append(summed(*args)) or sketches[-1])
+    pairs = spark.createDataFrame([(1, list(range(500)), list(range(100, 900))), (2, [7], [7])], "id long, own array<long>, other array<long>")
+    assert [tuple(r) for r in fingerprints.differing_digests(pairs, ["id"], "own", "other").collect()] == [(1, 100, 400)]
+    assert sketches[-1].count() == 2
+
+
 def shingle_sets(texts, n=4):
     found = []
     for text in texts:
