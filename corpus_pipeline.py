@@ -48,8 +48,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place all documents in training sequences of 4096 tokens."""
-    return packing.pack(packing.cut_into_pieces(docs, tokenizer_file()))
+    """Place all documents in training sequences of 4096 tokens; every piece has its tokens and their checksum."""
+    return packing.pack(packing.cut_into_pieces(docs, tokenizer_file()).withColumn("ids_crc32", F.crc32("ids")))
 
 
 STAGES = [

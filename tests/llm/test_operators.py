@@ -6,7 +6,9 @@ import hashlib
 import os
 import random
 import re
+import zlib
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -252,6 +254,18 @@ def test_packing_places_every_piece_once(docs, empty, tokenizer_file):
     assert packing.pack(packing.cut_into_pieces(empty, tokenizer_file)).count() == 0
 
 
+def test_packed_sequences_hold_the_tokens_of_all_documents(docs, tokenizer_file):
+    from tokenizers import Tokenizer
+
+    packed = corpus_pipeline.pack_sequences(docs.sparkSession, docs, "").toPandas().sort_values(["doc_id", "piece"])
+    library = Tokenizer.from_file(tokenizer_file)
+    for i, pieces in packed.groupby("doc_id"):
+        ids = np.frombuffer(b"".join(map(bytes, pieces.ids)), "<u4").tolist()
+        assert ids == [*library.encode(TEXTS[i] or "", add_special_tokens=False).ids, 1]
+        assert [zlib.crc32(p) for p in pieces.ids] == pieces.ids_crc32.tolist() and [len(p) // 4 for p in pieces.ids] == pieces.length.tolist()
+    assert packed.doc_id.nunique() == len(TEXTS)
+
+
 def test_packing_merges_the_last_sequences_of_all_blocks(spark, monkeypatch):
     """Three pieces fit in a sequence and leave a tenth of it free."""
     monkeypatch.setattr(packing, "BLOCK", 100)
