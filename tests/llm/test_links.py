@@ -11,6 +11,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from touchline.llm import alignment, embedding_duplicates, jobs, lexical_search
 
@@ -90,6 +91,22 @@ def test_alignment_equals_a_walk_over_all_tokens(spark, corpus):
     assert alignment.link_counts(empty, *files).count() == 0
 
 
+def test_alignment_stores_small_rows(spark, monkeypatch):
+    """Rows that hold many documents would fill the memory of those who write and read them."""
+    longest = []
+
+    def stored(df):
+        longest.append(df.select(F.max(F.length(F.to_json(F.struct("*"))))).first()[0])
+        return keep(df)
+
+    keep = alignment.stored
+    monkeypatch.setattr(alignment, "stored", stored)
+    docs = spark.createDataFrame([(i, prose(20)) for i in range(300)], "doc_id long, text string").coalesce(1)
+    files = jobs.tokenizer_file("byte_bpe_50k.json"), jobs.tokenizer_file("piece_bpe_32k.model")
+    assert alignment.link_counts(docs, *files).count() == 300
+    assert max(longest) < 2000
+
+
 def test_overlaps_and_groups_of_tokens(spark, corpus):
     files = jobs.tokenizer_file("byte_bpe_50k.json"), jobs.tokenizer_file("piece_bpe_32k.model")
     pair = alignment.TokenizerPair(*files)
