@@ -17,6 +17,7 @@ from touchline.llm import (
     bpe,
     fingerprints,
     fixity,
+    jobs,
     near_duplicates,
     packing,
     quality_rules,
@@ -99,6 +100,18 @@ def test_repeated_passages_equal_a_count_of_all_strings(docs, empty):
     assert repeated_passages.remove_repeated_passages(empty).count() == 0
 
 
+def test_the_result_holds_what_stays_of_every_text(spark, tmp_path):
+    start, end = prose(20), prose(25)
+    # The last two are made up so that the repeated string ends within "é" and "è", which share their first byte.
+    texts = [start + PASSAGE + end, PASSAGE, None, prose(50), "1é" + "y" * 450 + "é2", "3é" + "y" * 450 + "è4"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = by_id(jobs.cut_repeated_passages(spark, str(tmp_path)))
+    assert [found[i]["text"] for i in range(6)] == [start + end, "", "", texts[3], "1\ufffd2", "3\ufffd4"]
+    for i in range(4):
+        assert found[i]["kept_sha256"] == hashlib.sha256(found[i]["text"].encode()).hexdigest()
+        assert found[i]["n_removed"] == found[i]["n_bytes"] - len(found[i]["text"])
+
+
 def test_repeated_words_equal_a_count_of_all_runs(spark):
     """Passages with other white space, and lengths that need two or three parts."""
     texts = [prose(30) + " " + PASSAGE + " " + prose(20), "\n ".join(PASSAGE.split()) + "x", prose(12), None, " ".join(["one two"] * 40), *(prose(70) for _ in range(20))]
