@@ -7,6 +7,7 @@ import pytest
 
 from tests.compare import assert_rows_equal
 from tests.conftest import duck_for
+from touchline.operators import quality
 from touchline.plans import jobs, quarantine, refresh, warehouse
 from touchline.schemas import PRIMARY_KEYS
 from touchline.sources.jdbc import read_options
@@ -41,6 +42,19 @@ def test_quarantine_splits_every_table(spark, request, folder):
         assert_rows_equal([tuple(x) for x in clean.union(bad.drop("broken_rules")).collect()], con.sql(f"SELECT * FROM {table}").fetchall())
 
 
+def test_sound_keys_are_told_by_their_hashes(spark, monkeypatch):
+    def keyed(rows):
+        return {t: spark.createDataFrame(rows if t == "appearances" else [("1",)], f"{k} string") for t, k in PRIMARY_KEYS.items()}
+
+    counted, check = [], quality.check_unique_keys
+    monkeypatch.setattr(quality, "check_unique_keys", lambda tables: counted.append({df.dtypes[0][1] for df in tables.values()}) or check(tables))
+    refresh.assert_keys(keyed([("1",), ("",)]))
+    assert counted == [{"bigint"}]
+    for rows in ([("1",), (None,)], [("",), ("",)]):
+        with pytest.raises(refresh.KeyViolation):
+            refresh.assert_keys(keyed(rows))
+
+
 def test_the_next_refresh_knows_the_names_found_before(spark, sf0001, tmp_path):
     tables = read_sources(spark, sf0001, refresh.DELIVERED)
     pages, cache = tables["club_pages"], read_source(spark, sf0001, "name_cache").where("false")

repeat_refresh: check keys by their hashes

Symptom: Before each refresh, all keys of six tables were sent over the network to find repeated ones, mostly long texts.
Evidence: On 0.10 GB the two key checks wrote 199 of the job's 454 MB of shuffle and took 14 CPU seconds.
Fix: Hashes of 8 bytes are counted first. The keys themselves are counted only if a hash is NULL or repeated, so the outcome stays exact.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1704 -> 1599 s, shuffle 4.50 -> 3.36 GB, spill 0.00 -> 0.00 GB, read 5.00 -> 4.98 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 621 -> 621 MB; at 6 GB of input CPU 5988 -> 4653 s, shuffle 27.48 -> 20.63 GB, spill 0.00 -> 0.00 GB, read 31.57 -> 31.50 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 604 -> 570 MB; with hot keys, at 1 GB of input CPU 1671 -> 1098 s, shuffle 4.48 -> 3.34 GB, spill 0.00 -> 0.00 GB, read 4.88 -> 4.86 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 604 -> 554 MB.

@@ -57,7 +57,14 @@ def snapshot_bronze(spark: SparkSession, source_root: str, lake: Lake, tables=BR
 
 
 def assert_keys(tables: dict[str, DataFrame]) -> None:
-    """Stop with KeyViolation when a keyed source has a NULL or repeated key."""
+    """Stop with KeyViolation when a keyed source has a NULL or repeated key.
+
+    Hashes are counted first, as they are smaller to shuffle than keys that are texts. The keys
+    themselves are counted only if a hash is NULL or repeated, which also settles two keys of one hash.
+    """
+    hashed = {t: tables[t].select(F.when(F.col(k).isNotNull(), F.xxhash64(k)).alias(k)) for t, k in PRIMARY_KEYS.items()}
+    if quality.check_unique_keys(hashed).count() == 0:
+        return
     bad = quality.check_unique_keys({t: tables[t] for t in PRIMARY_KEYS}).limit(10).collect()
     if bad:
         sample = ", ".join(f"{r.table_name}={r.key_value!r} x{r.occurrences}" for r in bad)
