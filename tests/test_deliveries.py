@@ -7,7 +7,7 @@ import pytest
 
 from tests.compare import assert_rows_equal
 from tests.conftest import duck_for
-from touchline.operators import quality
+from touchline.operators import names, quality
 from touchline.plans import jobs, quarantine, refresh, warehouse
 from touchline.schemas import PRIMARY_KEYS
 from touchline.sources.jdbc import read_options
@@ -55,6 +55,16 @@ def test_sound_keys_are_told_by_their_hashes(spark, monkeypatch):
             refresh.assert_keys(keyed(rows))
 
 
+def test_fetched_names_are_taken_as_given(spark):
+    # Made-up clubs: 1 is cached, 2 has a page, 3 has neither.
+    games = spark.createDataFrame([("GB1", 1, 2, None, ""), ("GB1", 3, 1, "", "One")], "competition_id string, home_club_id long, away_club_id long, home_club_name string, away_club_name string")
+    cache = spark.createDataFrame([(1, "One"), (7, "Seven")], "club_id long, club_name string")
+    pages = spark.createDataFrame([(2, 200, '<meta property="og:title" content="Two">')], "club_id long, status int, html string")
+    fetched = names.new_names_for_cache(games, cache, pages)
+    for found in (names.silver_club_names(games, cache, pages), names.silver_club_names(games, cache, pages.where("false"), fetched=fetched)):
+        assert sorted(map(tuple, found.collect())) == [(1, "One"), (2, "Two")]
+
+
 def test_the_next_refresh_knows_the_names_found_before(spark, sf0001, tmp_path):
     tables = read_sources(spark, sf0001, refresh.DELIVERED)
     pages, cache = tables["club_pages"], read_source(spark, sf0001, "name_cache").where("false")

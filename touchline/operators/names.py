repeat_refresh: extract club names from pages once a run

Symptom: Each refresh read the matches and the fetched club pages twice to extract the same club names: for the silver names and for the next name cache.
Evidence: On 0.10 GB the first run's two steps read 140,164 rows.
Fix: The extracted names are stored once, and both steps take them from there.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1704 -> 1599 s, shuffle 4.50 -> 3.36 GB, spill 0.00 -> 0.00 GB, read 5.00 -> 4.98 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 621 -> 621 MB; at 6 GB of input CPU 5988 -> 4653 s, shuffle 27.48 -> 20.63 GB, spill 0.00 -> 0.00 GB, read 31.57 -> 31.50 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 604 -> 570 MB; with hot keys, at 1 GB of input CPU 1671 -> 1098 s, shuffle 4.48 -> 3.34 GB, spill 0.00 -> 0.00 GB, read 4.88 -> 4.86 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 604 -> 554 MB.

@@ -113,14 +113,15 @@ def merge_name_cache(cache: DataFrame, extracted: DataFrame) -> DataFrame:
     return old.unionByName(new)
 
 
-def silver_club_names(games: DataFrame, cache: DataFrame, pages: DataFrame, ids=ALLOWED_COMPETITIONS) -> DataFrame:
+def silver_club_names(
+    games: DataFrame, cache: DataFrame, pages: DataFrame, ids=ALLOWED_COMPETITIONS, fetched: DataFrame | None = None
+) -> DataFrame:
     """Names of the clubs lacking one in allow-listed matches: cached name first, then
-    the name extracted from the club's fetched page. Unresolved clubs give no row."""
-    wanted = missing_club_ids(games, ids)
-    cached = cached_club_names(cache, wanted)
-    need_page = wanted.join(cache.select("club_id"), "club_id", "left_anti")
-    fetched = extract_club_names(pages.join(need_page, "club_id", "left_semi"))
-    return cached.unionByName(fetched)
+    the name extracted from the club's fetched page. Unresolved clubs give no row.
+
+    Given `fetched`, the stored rows of `new_names_for_cache`, the pages are not read again."""
+    cached = cached_club_names(cache, missing_club_ids(games, ids))
+    return cached.unionByName(new_names_for_cache(games, cache, pages, ids) if fetched is None else fetched)
 
 
 def new_names_for_cache(games: DataFrame, cache: DataFrame, pages: DataFrame, ids=ALLOWED_COMPETITIONS) -> DataFrame:

@@ -22,6 +22,7 @@ from touchline.plans.layers import GOLD_TABLES, MODELS, SILVER_TABLES
 from touchline.schemas import BRONZE_TABLES, PRIMARY_KEYS
 from touchline.sources.lake import Lake
 from touchline.sources.tables import read_source, read_sources
+from touchline.sources.workspace import saved
 
 SNAPSHOT_SCHEMA = T.StructType(
     [
@@ -119,6 +120,8 @@ def refresh_delivery(spark: SparkSession, delivery: dict[str, DataFrame], lake:
         return lake.read("bronze", t)
 
     pages = delivery["club_pages"]
+    # Stored, as both the silver names and the next name cache take them.
+    fetched = saved(names.new_names_for_cache(bronze("games"), cache, pages), "club_names")
     silver = {
         "silver_cups": refine.silver_cups(bronze("competitions")),
         "silver_players": refine.silver_players(bronze("players")),
@@ -126,13 +129,12 @@ def refresh_delivery(spark: SparkSession, delivery: dict[str, DataFrame], lake:
         "silver_games": refine.silver_games(bronze("games")),
         "silver_transfers": refine.silver_transfers(bronze("transfers"), bronze("players")),
         "silver_appearances": refine.silver_appearances(bronze("appearances"), bronze("game_lineups")),
-        "silver_club_names": names.silver_club_names(bronze("games"), cache, pages),
+        "silver_club_names": names.silver_club_names(bronze("games"), cache, pages, fetched=fetched),
     }
     for t in SILVER_TABLES:
         report.append(("silver", t, lake.write(silver[t], "silver", t)))
 
-    fresh = names.new_names_for_cache(bronze("games"), cache, pages)
-    lake.write(names.merge_name_cache(cache, fresh), "cache", "name_cache")
+    lake.write(names.merge_name_cache(cache, fetched), "cache", "name_cache")
 
     def s(t: str) -> DataFrame:
         return lake.read("silver", t)
