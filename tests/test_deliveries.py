@@ -42,6 +42,21 @@ def test_quarantine_splits_every_table(spark, request, folder):
         assert_rows_equal([tuple(x) for x in clean.union(bad.drop("broken_rules")).collect()], con.sql(f"SELECT * FROM {table}").fetchall())
 
 
+def test_a_table_is_not_shuffled_to_mark_its_few_broken_rows(spark):
+    # Made-up rows: a repeated and a NULL key, an unknown player, and two rows that are alike.
+    rows = [("a", 1, 1, "L"), ("a", 2, 1, "L"), (None, 1, 1, "L"), ("b", 1, 9, "L"), ("c", None, None, None), ("d", 1, 1, "L")]
+    tables = {
+        "appearances": spark.createDataFrame([*rows, rows[0]], "appearance_id string, game_id long, player_id long, competition_id string"),
+        "games": spark.createDataFrame([(1,), (1,), (2,)], "game_id long"), "players": spark.createDataFrame([(1,), (None,)], "player_id long"),
+        "competitions": spark.createDataFrame([("L",)], "competition_id string"),
+    }
+    marked = quality.mark_broken_rules(tables, "appearances")
+    assert "Exchange hashpartitioning" not in marked._jdf.queryExecution().executedPlan().toString()
+    key, player = "key appearances.appearance_id", "reference appearances.player_id->players.player_id"
+    found = sorted((r.appearance_id or "", r.broken_rules) for r in marked.collect())
+    assert found == [("", [key]), ("a", [key]), ("a", [key]), ("a", [key]), ("b", [player]), ("c", []), ("d", [])]
+
+
 def test_sound_keys_are_told_by_their_hashes(spark, monkeypatch):
     def keyed(rows):
         return {t: spark.createDataFrame(rows if t == "appearances" else [("1",)], f"{k} string") for t, k in PRIMARY_KEYS.items()}

quarantine_sources: mark broken rows without shuffling whole tables

Symptom: Large tables were sent over the network whole to find their few broken rows, then stored with marks and read three times more.
Evidence: On 0.10 GB the job read 24,774,063 rows, and line-ups and appearances made 391 of 445 MB of shuffle.
Fix: The small sets of repeated keys and missing parents are stored first, so that Spark can broadcast them. One scan finds the values of all references, errors are counted while clean rows are written, and a table is read again only if it has quarantined rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 970 -> 657 s, shuffle 4.53 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 5.07 -> 1.67 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 302 -> 201 MB; at 6 GB of input CPU 3956 -> 2486 s, shuffle 28.28 -> 6.25 GB, spill 0.00 -> 0.00 GB, read 31.99 -> 10.04 GB, longest task 13 -> 22 s, peak JVM execution memory of a task 369 -> 604 MB; with hot keys, at 1 GB of input CPU 1020 -> 686 s, shuffle 4.53 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 5.03 -> 1.67 GB, longest task 7 -> 11 s, peak JVM execution memory of a task 302 -> 201 MB.

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from touchline.operators.lookups import sized_lookup
 from touchline.schemas import PRIMARY_KEYS
+from touchline.sources.workspace import saved
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -154,7 +156,8 @@ def mark_broken_rules(tables: dict[str, DataFrame], table: str, references=REFER
 
     Names start with the kind of rule: `key`, `reference` or `domain`. All rows that share a
     repeated key break it. Keys and references first find the offending values, a small set
-    in sound data, so the table itself meets only these and not its parents.
+    in sound data, so the table itself meets only these and not its parents. These sets are
+    stored and counted at once: the table is not shuffled for one that can be broadcast.
     """
     df = tables[table]
     rules = []
@@ -162,14 +165,19 @@ def mark_broken_rules(tables: dict[str, DataFrame], table: str, references=REFER
         key = PRIMARY_KEYS[table]
         repeated = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter((F.col("_n") > 1) & F.col(key).isNotNull())
         rules.append((f"key {table}.{key}", key, repeated.select(key), F.col(key).isNull()))
-    for child, column, parent, parent_column in references:
-        if child == table:
-            known = tables[parent].select(F.col(parent_column).alias(column))
-            orphans = df.select(column).filter(F.col(column).isNotNull()).distinct().join(known, column, "left_anti")
-            rules.append((f"reference {table}.{column}->{parent}.{parent_column}", column, orphans, F.lit(False)))
+    own = [r for r in references if r[0] == table]
+    if own:
+        # The distinct values of all referring columns from one scan. Each row holds a value of one column, the others are NULL.
+        columns = list(dict.fromkeys(column for _, column, _, _ in own))
+        present = saved(df.groupingSets([[c] for c in columns], *columns).agg(F.count(F.lit(1)).alias("_n")).drop("_n"), "references")
+    for _, column, parent, parent_column in own:
+        known = tables[parent].select(F.col(parent_column).alias(column))
+        orphans = present.select(column).filter(F.col(column).isNotNull()).join(known, column, "left_anti")
+        rules.append((f"reference {table}.{column}->{parent}.{parent_column}", column, orphans, F.lit(False)))
     found = df
     broken = []
     for i, (name, column, values, also) in enumerate(rules):
+        values = sized_lookup(saved(values, "broken_values"), materialize=False)
         found = found.join(values.select(F.col(column).alias(f"_value{i}")), F.col(column) == F.col(f"_value{i}"), "left")
         broken.append(F.when(F.col(f"_value{i}").isNotNull() | also, F.lit(name)))
     for owner, column, values in domains:
