@@ -305,6 +305,16 @@ def test_secrets(spark):
     assert [r["spans"] for r in rest] == [[], []]
 
 
+def test_each_step_of_the_random_tests_is_computed_once(spark):
+    key = "".join(random.Random(3).choices(secrets.ALPHABET, k=40))  # drawn here, opens nothing
+    tokens = spark.createDataFrame([(t,) for t in (key, key, "=" * 30, "a" * 5000, "7" * 15 + "-" * 9, "", None)], "token string")
+    found = tokens.select(secrets.surprise(F.col("token")).alias("surprise"))
+    plan = found._jdf.queryExecution().analyzed().toString()
+    assert (plan.count("regexp_replace("), plan.count("split(")) == (2, 1)
+    first, second, *rest = [r["surprise"] for r in found.collect()]
+    assert first == second > 10 and rest == [0.0] * 5
+
+
 def test_shards_have_equal_bytes_and_gapless_slots(spark):
     rows = [(i, rng.randint(1, 500), i // 3) for i in range(4000)] + [(9000 + i, 300, 5000) for i in range(2000)]
     table = spark.createDataFrame(rows, "id long, size long, same long")

@@ -13,19 +13,24 @@ All expressions are Spark SQL functions. Positions count code points; ends are e
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+ALPHABET = "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
 #: Kinds in the order of a report: pattern, the group whose length counts, its least length.
+#: Every text is searched for all of them. Character classes list single characters, which Java looks
+#: up in one table, while it tries ranges one by one; the lookahead rules out most places by their first letter.
 PATTERNS = {
-    "assign": (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    "assign": (r"""(?=[AaPpSsTt])((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     "access": (r"AKIA[A-Z0-9]+", 0, 20),
-    "hex": (r"[0-9a-f]{24,}", 0, 24),
+    "hex": (r"[0123456789abcdef]{24,}", 0, 24),
 }
 RANDOM = "random"
 KINDS = [*PATTERNS, RANDOM]
-CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
+CANDIDATE = f"[{ALPHABET}+/_=-]{{20,}}"
 #: Share of pairs of neighbours in text that change between small letters, capitals and digits, at most.
 TEXT_CHANGES = 0.1
 #: Share of false findings that is allowed among the random-looking tokens.
@@ -36,7 +41,11 @@ UNIFORM_LIMIT = 3.5
 LENGTHS = (24, 32, 48, 64, 128)
 STEP, STEPS = 0.5, 200
 
-ALPHABET = "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
+def once(value: Column, then: Callable[[Column], Column]) -> Column:
+    """`then(value)`, with the value computed once. Spark copies an expression to every place that
+    uses it, and inside a function over an array it computes each copy again for every element."""
+    return F.transform(F.array(value), then)[0]
 
 
 def matches(text: Column, pattern: str, group: int = 0) -> Column:
@@ -74,43 +83,63 @@ def base_spans(text: Column) -> Column:
     )))
 
 
-def surprise(token: Column) -> Column:
-    """How unlikely ordinary text is to look like this token: -ln of a bound on the chance.
+def alphabet(plain: Column) -> Column:
+    """The size of the alphabet of a token, and how often neighbours drawn from it differ in kind."""
 
-    0 if a test refutes that the token is uniform over its alphabet.
-    """
-    plain = F.regexp_replace(token, "[^A-Za-z0-9]", "")
-    n = F.length(plain).cast("double")
+    def known(size: int, small: float, capital: float) -> Column:
+        changing = 1 - small * small - capital * capital - (1 - small - capital) * (1 - small - capital)
+        return F.struct(F.lit(float(size)).alias("size"), F.lit(float(changing)).alias("changing"))
+
+    return (
+        F.when(plain.rlike("^[0-9]*$"), known(10, 0, 0))
+        .when(plain.rlike("^[0-9a-f]*$"), known(16, 6 / 16, 0))
+        .when(plain.rlike("^[0-9A-F]*$"), known(16, 0, 6 / 16))
+        .when(plain.rlike("^[A-Z2-7]*$"), known(32, 0, 26 / 32))
+        .otherwise(known(62, 26 / 62, 26 / 62))
+    )
 
-    def by_alphabet(*values: float) -> Column:
-        found = F.when(plain.rlike("^[0-9]*$"), F.lit(float(values[0])))
-        for pattern, value in zip(("^[0-9a-f]*$", "^[0-9A-F]*$", "^[A-Z2-7]*$"), values[1:4]):
-            found = found.when(plain.rlike(pattern), F.lit(float(value)))
-        return found.otherwise(F.lit(float(values[4])))
 
-    size = by_alphabet(10, 16, 16, 32, 62)
-    small, capital = by_alphabet(0, 6 / 16, 0, 0, 26 / 62), by_alphabet(0, 0, 6 / 16, 26 / 32, 26 / 62)
-    changing = 1 - small * small - capital * capital - (1 - small - capital) * (1 - small - capital)
+def serial_correlation(letters: Column, n: Column) -> Column:
+    """How far the places of neighbours in ALPHABET go together, in standard deviations."""
 
-    letters = F.filter(F.split(plain, ""), lambda c: c != "")
-    squares = F.aggregate(F.array_distinct(letters), F.lit(0.0), lambda s, c: s + F.pow(F.size(F.filter(letters, lambda d: d == c)), F.lit(2.0)))
-    chi_z = (size / n * squares - n - (size - 1)) / F.sqrt(2 * (size - 1) * (1 - 1 / n))
+    def total(values: Column) -> Column:
+        return F.aggregate(values, F.lit(0.0), lambda s, v: s + v)
 
-    kinds = F.translate(plain, ALPHABET, "0" * 10 + "a" * 26 + "A" * 26)
-    changes = F.length(F.regexp_replace(kinds, r"(.)\1+", "$1")) - 1
-    runs_z = F.abs(changes - (n - 1) * changing) / F.sqrt(F.greatest((n - 1) * changing * (1 - changing), F.lit(0.25)))
+    def of(off: Column) -> Column:
+        spread = total(F.transform(off, lambda v: v * v))
+        pairs = F.zip_with(F.slice(off, 1, F.size(off) - 1), F.slice(off, 2, F.size(off) - 1), lambda a, b: a * b)
+        return F.abs(total(pairs)) / F.greatest(spread, F.lit(1e-9)) * F.sqrt(n)
 
     values = F.transform(letters, lambda c: F.instr(F.lit(ALPHABET), c).cast("double"))
-    mean = F.aggregate(values, F.lit(0.0), lambda s, v: s + v) / n
-    off = F.transform(values, lambda v: v - mean)
-    spread = F.aggregate(off, F.lit(0.0), lambda s, v: s + v * v)
-    pairs = F.zip_with(F.slice(off, 1, F.size(off) - 1), F.slice(off, 2, F.size(off) - 1), lambda a, b: a * b)
-    serial_z = F.abs(F.aggregate(pairs, F.lit(0.0), lambda s, v: s + v)) / F.greatest(spread, F.lit(1e-9)) * F.sqrt(n)
-
-    share = F.least(F.greatest(changes / (n - 1), F.lit(TEXT_CHANGES)), F.lit(1 - 1e-9))
-    bound = (n - 1) * (share * F.log(share / TEXT_CHANGES) + (1 - share) * F.log((1 - share) / (1 - TEXT_CHANGES)))
-    uniform = F.greatest(chi_z, runs_z, serial_z) <= UNIFORM_LIMIT
-    return F.when((n >= 16) & uniform, bound).otherwise(F.lit(0.0))
+    return once(once(total(values) / n, lambda mean: F.transform(values, lambda v: v - mean)), of)
+
+
+def surprise(token: Column) -> Column:
+    """How unlikely ordinary text is to look like this token: -ln of a bound on the chance.
+
+    0 if a test refutes that the token is uniform over its alphabet.
+    """
+
+    def tested(plain: Column, letters: Column, known: Column, changes: Column) -> Column:
+        n, size, changing = F.length(plain).cast("double"), known["size"], known["changing"]
+        squares = F.aggregate(F.array_distinct(letters), F.lit(0.0), lambda s, c: s + F.pow(F.size(F.filter(letters, lambda d: d == c)), F.lit(2.0)))
+        chi_z = (size / n * squares - n - (size - 1)) / F.sqrt(2 * (size - 1) * (1 - 1 / n))
+        runs_z = F.abs(changes - (n - 1) * changing) / F.sqrt(F.greatest((n - 1) * changing * (1 - changing), F.lit(0.25)))
+        share = F.least(F.greatest(changes / (n - 1), F.lit(TEXT_CHANGES)), F.lit(1 - 1e-9))
+        bound = (n - 1) * (share * F.log(share / TEXT_CHANGES) + (1 - share) * F.log((1 - share) / (1 - TEXT_CHANGES)))
+        return F.when(F.greatest(chi_z, runs_z, serial_correlation(letters, n)) <= UNIFORM_LIMIT, bound).otherwise(F.lit(0.0))
+
+    def long_enough(plain: Column) -> Column:
+        letters = F.filter(F.split(plain, ""), lambda c: c != "")
+        kinds = F.translate(plain, ALPHABET, "0" * 10 + "a" * 26 + "A" * 26)
+        changes = F.length(F.regexp_replace(kinds, r"(.)\1+", "$1")) - 1
+        found = once(
+            F.struct(letters.alias("letters"), alphabet(plain).alias("known"), changes.alias("changes")),
+            lambda x: tested(plain, x["letters"], x["known"], x["changes"]),
+        )
+        return F.when(F.length(plain) >= 16, found).otherwise(F.lit(0.0))
+
+    return once(F.regexp_replace(token, "[^A-Za-z0-9]", ""), long_enough)
 
 
 def length_class(size: Column) -> Column:
